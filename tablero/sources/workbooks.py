@@ -8,7 +8,7 @@ one per-file Python step: ``mapInPandas`` turns every file into cell rows
 The helper reads the zip container with ``zipfile`` and the sheet XML with
 ``xml.etree``: shared and inline strings, sparse cells and numeric (including
 date-styled) cells.  Unreadable content (truncated zip, an HTML page) yields no
-cells; :func:`workbook_status` reports why.
+cells; a status row per file says why (see :func:`decode_workbooks`).
 """
 
 from __future__ import annotations
@@ -16,16 +16,20 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELL_SCHEMA = "file_id bigint, row int, col int, text string, number double"
-STATUS_SCHEMA = "file_id bigint, readable boolean, reason string"
+# The decoder runs in Python workers; ship this module by value so executors
+# need only the standard library and pandas, not an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -136,59 +140,66 @@ def read_first_sheet(content: bytes) -> list[tuple[int, int, str | None, float |
     return cells
 
 
-def _cells_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {"file_id": [], "row": [], "col": [], "text": [], "number": []}
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                cells = read_first_sheet(bytes(content))
-            except WorkbookError:
-                continue
-            for r, c, t, n in cells:
-                out["file_id"].append(file_id)
+def _decode_batches(carry: tuple[str, ...]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = {k: [] for k in ("file_id", *carry, "row", "col", "text", "number")}
+
+            def emit(i, r, c, t, n):
+                out["file_id"].append(pdf["file_id"].iat[i])
+                for k in carry:
+                    out[k].append(pdf[k].iat[i])
                 out["row"].append(r)
                 out["col"].append(c)
                 out["text"].append(t)
                 out["number"].append(n)
-        yield pd.DataFrame(
-            {
+
+            for i, content in enumerate(pdf["content"]):
+                try:
+                    cells = read_first_sheet(bytes(content))
+                except WorkbookError as e:
+                    emit(i, 0, 0, f"unreadable workbook: {e}", 0.0)
+                    continue
+                emit(i, 0, 0, None, 1.0)
+                for r, c, t, n in cells:
+                    emit(i, r, c, t, n)
+            frame = {
                 "file_id": pd.Series(out["file_id"], dtype="int64"),
+                **{k: pd.Series(out[k], dtype="object") for k in carry},
                 "row": pd.Series(out["row"], dtype="int32"),
                 "col": pd.Series(out["col"], dtype="int32"),
                 "text": pd.Series(out["text"], dtype="object"),
                 "number": pd.Series(out["number"], dtype="float64"),
             }
-        )
-
+            yield pd.DataFrame(frame)
 
-def _status_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        readable, reason = [], []
-        for content in pdf["content"]:
-            try:
-                read_first_sheet(bytes(content))
-                readable.append(True)
-                reason.append(None)
-            except WorkbookError as e:
-                readable.append(False)
-                reason.append(f"unreadable workbook: {e}")
-        yield pd.DataFrame(
-            {"file_id": pdf["file_id"].astype("int64"), "readable": readable, "reason": reason}
-        )
+    return run
 
 
-def workbook_cells(files: DataFrame) -> DataFrame:
-    """One row per non-empty cell of each file's first sheet (1-based row and col).
+def decode_workbooks(files: DataFrame, carry: tuple[str, ...] = ("panel_id", "feed")) -> DataFrame:
+    """Decode each file's first sheet in one pass.
 
-    ``files`` needs ``file_id`` and ``content``.  Numeric cells (dates included,
-    as serial days) fill ``number``; text cells fill ``text``.
+    Returns ``file_id, carry..., row, col, text, number``.  Row 0 is a status
+    marker per file: ``number`` 1 when readable, else 0 with the reason in
+    ``text``.  Rows from 1 are the non-empty cells (1-based row and col);
+    numeric cells (dates included, as serial days) fill ``number`` and text
+    cells fill ``text``.  Carried columns must be strings.
     """
-    return files.select("file_id", "content").mapInPandas(_cells_batches, CELL_SCHEMA)
+    schema = "file_id bigint, " + "".join(f"{k} string, " for k in carry) + "row int, col int, text string, number double"
+    return files.select("file_id", *carry, "content").mapInPandas(_decode_batches(tuple(carry)), schema)
+
+
+def cells_of(decoded: DataFrame) -> DataFrame:
+    """The cell rows of :func:`decode_workbooks` output."""
+    return decoded.where(F.col("row") > 0)
 
 
-def workbook_status(files: DataFrame) -> DataFrame:
-    """``file_id, readable, reason`` for each file."""
-    return files.select("file_id", "content").mapInPandas(_status_batches, STATUS_SCHEMA)
+def status_of(decoded: DataFrame) -> DataFrame:
+    """``file_id, carry..., readable, reason`` from :func:`decode_workbooks` output."""
+    carry = [c for c in decoded.columns if c not in ("file_id", "row", "col", "text", "number")]
+    return decoded.where(F.col("row") == 0).select(
+        "file_id", *carry, (F.col("number") == 1).alias("readable"), F.col("text").alias("reason")
+    )
 
 
 def cell_label_text(text: F.Column, number: F.Column) -> F.Column:
