@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     # Workbook files travel through Arrow batches; keep batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
