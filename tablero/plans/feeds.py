@@ -219,3 +219,13 @@ def fallback_value_texts(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(F.col("value_text").alias("text")).agg(F.count(F.lit(1)).alias("uses")).select(
         "text", parse_locale_number("text").alias("value"), "uses"
     )
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
+
+DUPLICATE_DELIVERIES = """
+SELECT panel_id, feed, source, fetched_at, CAST(COUNT(*) AS INTEGER) AS copies, MIN(payload_id) AS first_id
+FROM feed_payloads
+GROUP BY panel_id, feed, source, status, fetched_at, body
+HAVING COUNT(*) >= 2
+"""

@@ -174,3 +174,88 @@ def duplicate_page_rows(spark: SparkSession, root: str) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select(
         "panel_id", "series_id", "offset", "status", "fetched_at", "copies"
     )
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
+
+UNCATALOGUED_SERIES = """
+SELECT p.series_id, COUNT(DISTINCT p.panel_id) AS panels, COUNT(*) AS page_rows
+FROM series_pages p
+WHERE p.series_id NOT IN (SELECT series_id FROM series_catalog)
+GROUP BY p.series_id
+"""
+
+DUPLICATE_PAGE_ROWS = """
+SELECT panel_id, series_id, "offset", status, fetched_at, CAST(COUNT(*) AS INTEGER) AS copies
+FROM series_pages
+GROUP BY panel_id, series_id, "offset", status, fetched_at, body
+HAVING COUNT(*) >= 2
+"""
+
+# Page assembly and monthly reduction of catalogued series, stated with
+# window functions over the decoded records.
+CATALOG_SERIES_MONTHLY = """
+WITH usable AS (
+  SELECT panel_id, series_id, "offset", fetched_at, body,
+         TRY_CAST(body AS JSON) AS j
+  FROM series_pages
+  WHERE status = 200 AND "offset" >= 0 AND "offset" % 3000 = 0 AND "offset" < 15000
+),
+usable2 AS (
+  SELECT * FROM usable
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.results') = 'ARRAY'
+),
+chosen AS (
+  SELECT panel_id, series_id, "offset", j FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY panel_id, series_id, "offset" ORDER BY fetched_at DESC, hash(body) DESC) AS rn
+    FROM usable2
+  ) WHERE rn = 1
+),
+pages AS (
+  SELECT panel_id, series_id, "offset", j,
+         COALESCE(json_array_length(j, '$.results[0].detalle'), 0) AS n
+  FROM chosen
+),
+seq0 AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY panel_id, series_id ORDER BY "offset") - 1 AS s
+  FROM pages
+),
+seq AS (
+  SELECT *,
+    MAX(CASE WHEN n = 0 OR "offset" // 3000 <> s THEN 1 ELSE 0 END)
+      OVER (PARTITION BY panel_id, series_id ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS broken
+  FROM seq0
+),
+seq2 AS (
+  SELECT *,
+    COALESCE(MAX(CASE WHEN n < 3000 THEN 1 ELSE 0 END) OVER (PARTITION BY panel_id, series_id ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS short_before,
+    COALESCE(SUM(n) OVER (PARTITION BY panel_id, series_id ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cum_before
+  FROM seq
+),
+used AS (
+  SELECT *, CAST(LEAST(n, 15000 - cum_before) AS BIGINT) AS take FROM seq2
+  WHERE broken = 0 AND short_before = 0 AND cum_before < 15000
+),
+recs AS (
+  SELECT u.panel_id, u.series_id, u."offset" + r.pos AS ord,
+         json_extract_string(u.j, '$.results[0].detalle[' || r.pos || '].fecha') AS fecha_text,
+         json_extract(u.j, '$.results[0].detalle[' || r.pos || '].valor') AS valor_json
+  FROM used u, LATERAL (SELECT UNNEST(range(u.take)) AS pos) r
+),
+typed AS (
+  SELECT panel_id, series_id, ord,
+    CASE WHEN regexp_full_match(fecha_text, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_STRPTIME(fecha_text, '%Y-%m-%d')::DATE END AS fecha,
+    CASE
+      WHEN json_type(valor_json) IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(valor_json AS DOUBLE)
+      WHEN json_type(valor_json) = 'VARCHAR' AND regexp_full_match(json_extract_string(valor_json, '$'), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')
+        THEN TRY_CAST(json_extract_string(valor_json, '$') AS DOUBLE)
+    END AS value
+  FROM recs
+)
+SELECT t.panel_id, c.series, strftime(t.fecha, '%Y-%m') AS month,
+       arg_max(t.value, epoch_ms(t.fecha::TIMESTAMP) * 100000 + t.ord) FILTER (WHERE t.value IS NOT NULL) AS value
+FROM typed t
+JOIN (SELECT DISTINCT series_id, series FROM series_catalog WHERE grain = 'month') c USING (series_id)
+WHERE t.fecha IS NOT NULL
+GROUP BY t.panel_id, c.series, strftime(t.fecha, '%Y-%m')
+"""

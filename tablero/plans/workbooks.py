@@ -286,3 +286,16 @@ def fx_bands_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Last available lower and upper band of each month."""
     daily = fx_bands_daily(spark, root)
     return resample_last(daily, ["panel_id"], month_key("fecha"), BAND_COLUMNS, "fecha", period_name="month")
+
+
+# Reference SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
+
+WORKBOOK_CHOICE = """
+SELECT panel_id, feed, file_id, name, folder FROM (
+  SELECT panel_id, feed, file_id, name, folder,
+         ROW_NUMBER() OVER (PARTITION BY panel_id, feed ORDER BY priority, modified DESC, name, file_id) AS rn
+  FROM workbooks
+  WHERE feed <> 'price_level'
+     OR (lower(name) LIKE 'seriesreport%' AND lower(name) LIKE '%.xlsx')
+) WHERE rn = 1
+"""
