@@ -16,3 +16,20 @@ def small_dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFr
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a long lineage that several branches read, with a reliable checkpoint.
+
+    The data goes to the shared folder named by the session's checkpoint
+    directory (``spark.checkpoint.dir``), so a lost executor never forces the
+    upstream stages to rerun.  Without a checkpoint directory the plan is
+    returned unchanged (correct, only recomputed per branch).
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        spark.sparkContext.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

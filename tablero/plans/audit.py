@@ -73,8 +73,7 @@ def quarantine_of(t: Landing) -> DataFrame:
             .otherwise(F.lit("body is not an object with a results list")),
         )
     )
-    health = delivery_health(F.col("source"), F.col("feed"), F.col("status"), F.col("body"))
-    bad_deliveries = t.feed_payloads.where(~health).select(
+    bad_deliveries = delivery_health(t.feed_payloads).where(~F.col("_healthy")).select(
         *_quarantine_columns(
             "feed_payloads",
             F.col("panel_id"),

@@ -22,7 +22,6 @@ from tablero.sources.payloads import (
     decode_envelope,
     decode_header_rows,
     decode_records,
-    delivery_health,
 )
 from tablero.tables import Landing
 
@@ -64,14 +63,12 @@ def chosen_records(payloads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     """
     feed_rows = payloads.where(F.col("feed").isin(*feeds))
     choice = source_choice(feed_rows).where(F.col("used") != "none").select("panel_id", "feed", "priority")
-    healthy = feed_rows.where(
-        delivery_health(F.col("source"), F.col("feed"), F.col("status"), F.col("body"))
-    ).join(choice, ["panel_id", "feed", "priority"], "left_semi")
-    primary = decode_records(healthy.where(F.col("source") == "primary"), list(CARRY)).select(
+    chosen = feed_rows.join(choice, ["panel_id", "feed", "priority"], "left_semi")
+    primary = decode_records(chosen.where(F.col("source") == "primary"), list(CARRY), healthy_only=True).select(
         *CARRY, "ord", parse_iso_date("fecha_text").alias("fecha"), parse_number("value_text").alias("value")
     )
     fallback = (
-        decode_header_rows(healthy.where(F.col("source") == "fallback"), list(CARRY))
+        decode_header_rows(chosen.where(F.col("source") == "fallback"), list(CARRY), healthy_only=True)
         .select(
             *CARRY,
             "ord",
@@ -101,11 +98,8 @@ def daily_feed_values(payloads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
 
 def policy_rate_daily(payloads: DataFrame) -> DataFrame:
     """``panel_id, fecha, rate``: per date the latest delivery's last non-null rate."""
-    deliveries = payloads.where(
-        (F.col("feed") == POLICY_FEED)
-        & delivery_health(F.col("source"), F.col("feed"), F.col("status"), F.col("body"))
-    )
-    recs = decode_envelope(deliveries, list(CARRY)).select(
+    deliveries = payloads.where(F.col("feed") == POLICY_FEED)
+    recs = decode_envelope(deliveries, list(CARRY), healthy_only=True).select(
         *CARRY, "ord", parse_iso_date("fecha_text").alias("fecha"), parse_number("value_text").alias("rate")
     ).where(F.col("fecha").isNotNull())
     order = delivery_order(F.col("fetched_at"), F.col("payload_id"), F.col("rate"), F.col("ord"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import ratio, spread_pct
 from tablero.operators.align import complete_grid, pivot_measures
+from tablero.operators.joins import materialize
 from tablero.operators.windows import chain_index, forward_fill, pct_change, retain_latest, shift_periods
 from tablero.plans.feeds import country_risk_monthly, fx_quotes_monthly, policy_rate_monthly
 from tablero.plans.prices import revised_prices
@@ -254,14 +255,14 @@ def us_cpi_index(spark: SparkSession, root: str) -> DataFrame:
 
 def usd_real_values(spark: SparkSession, root: str) -> DataFrame:
     """Dollar series in constant dollars of the latest month, beside the nominal value."""
-    filled = filled_monthly(spark, root)
+    filled = materialize(filled_monthly(spark, root))
     measures = usd_measures(Landing(spark, root).series_catalog)
     return real_values(filled, measures, us_cpi_index_of(filled), "us_cpi_index")
 
 
 def ars_real_values(spark: SparkSession, root: str) -> DataFrame:
     """Peso series in pesos of the latest month, beside the nominal value."""
-    filled = filled_monthly(spark, root)
+    filled = materialize(filled_monthly(spark, root))
     measures = ars_measures(Landing(spark, root).series_catalog)
     return real_values(filled, measures, ipc_index_of(filled), "ipc_index")
 
@@ -359,7 +360,8 @@ def monthly_panel_of(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Landing(spark, root)
     catalog = t.series_catalog
-    filled = filled_monthly(spark, root)
+    # Seven derived branches read the filled grid; compute it once.
+    filled = materialize(filled_monthly(spark, root))
     usd, ars = usd_measures(catalog), ars_measures(catalog)
     base = sorted(
         set(catalog_names(catalog, "month"))

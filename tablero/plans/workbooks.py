@@ -98,26 +98,48 @@ def header_cells(cells: DataFrame) -> DataFrame:
     ).withColumn("label", normalize_label("header"))
 
 
+def header_rule_expression(rules: DataFrame, feed: Column, label: Column, max_rules: int = 10_000) -> Column:
+    """The ordered header rules as one expression: the lowest matching ``rule_no`` wins.
+
+    ``header_rules`` is a fixed dimension table; it is read at planning time
+    (after a size check) and compiled into a CASE chain that every executor
+    evaluates inside generated code, with no join.
+    """
+    rows = rules.orderBy("rule_no").limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise ValueError(f"header_rules exceeds {max_rules} rows")
+    expr = None
+    for r in rows:
+        hit = label == F.lit(r["pattern"]) if r["match"] == "equals" else F.instr(label, F.lit(r["pattern"])) > 0
+        cond = (feed == F.lit(r["feed"])) & hit
+        expr = F.when(cond, F.lit(r["target"])) if expr is None else expr.when(cond, F.lit(r["target"]))
+    return expr if expr is not None else F.lit(None).cast("string")
+
+
 def map_headers(headers: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply ordered header rules: the lowest matching ``rule_no`` names the column.
 
     ``kept`` is true when a target exists and no column further left in the same
     file got it.  Returns ``file_id, panel_id, feed, col, header, label, target, kept``.
     """
-    r = small_dimension(rules.select("rule_no", F.col("feed").alias("_rfeed"), "pattern", "match", "target"))
-    hit = (F.col("feed") == F.col("_rfeed")) & (
-        ((F.col("match") == "equals") & (F.col("label") == F.col("pattern")))
-        | ((F.col("match") == "contains") & (F.instr(F.col("label"), F.col("pattern")) > 0))
-    )
-    mapped = (
-        headers.join(r, hit, "left")
-        .groupBy("file_id", "panel_id", "feed", "col", "header", "label")
-        .agg(F.min_by("target", "rule_no").alias("target"))
-    )
-    w = Window.partitionBy("file_id", "target").orderBy("col")
-    return mapped.withColumn(
-        "kept", F.col("target").isNotNull() & (F.row_number().over(w) == 1)
-    )
+    mapped = headers.withColumn("target", header_rule_expression(rules, F.col("feed"), F.col("label")))
+    leftmost = F.min("col").over(Window.partitionBy("file_id", "target"))
+    return mapped.withColumn("kept", F.col("target").isNotNull() & (F.col("col") == leftmost))
+
+
+def with_column_targets(cells: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give every cell its column's mapped target (``_target``), kept columns only.
+
+    Runs as windows over cells clustered by file: the header label travels
+    down its column, and a target clashing with a column further left is dropped.
+    """
+    is_header = F.col("row") == header_row_of(F.col("feed"))
+    label = normalize_label(cell_label_text(F.col("text"), F.col("number")))
+    target = header_rule_expression(rules, F.col("feed"), label)
+    by_col = Window.partitionBy("file_id", "col")
+    with_target = cells.withColumn("_target", F.max(F.when(is_header, target)).over(by_col))
+    leftmost = F.min("col").over(Window.partitionBy("file_id", "_target"))
+    return with_target.withColumn("_target", F.when(F.col("col") == leftmost, F.col("_target")))
 
 
 def cell_date(text: Column, number: Column) -> Column:
@@ -135,22 +157,29 @@ def cell_number(text: Column, number: Column) -> Column:
 def mapped_sheet(files: DataFrame, rules: DataFrame, feed: str, columns: list[str]) -> DataFrame:
     """Rows of each file's sheet after header mapping.
 
-    Returns ``panel_id, file_id, row, fecha, columns...`` for data rows below the header.
+    Returns ``panel_id, file_id, row, fecha, columns..., _targets`` for data rows
+    below the header; ``_targets`` lists the kept targets of the file.  Cells are
+    decoded once and clustered by file; every later step reuses that clustering.
     """
-    cells = cells_of(decode_workbooks(files))
-    mapping = map_headers(header_cells(cells), rules).where("kept").select("file_id", "col", "target")
-    data = cells.where(F.col("row") > HEADER_ROW[feed]).join(mapping, ["file_id", "col"])
-    aggs = [F.max(F.when(F.col("target") == "fecha", cell_date(F.col("text"), F.col("number")))).alias("fecha")]
+    cells = cells_of(decode_workbooks(files)).repartition("file_id")
+    targeted = with_column_targets(cells, rules)
+    data = targeted.where((F.col("row") > HEADER_ROW[feed]) & F.col("_target").isNotNull())
+    aggs = [F.max(F.when(F.col("_target") == "fecha", cell_date(F.col("text"), F.col("number")))).alias("fecha")]
     aggs += [
-        F.max(F.when(F.col("target") == c, cell_number(F.col("text"), F.col("number")))).alias(c)
+        F.max(F.when(F.col("_target") == c, cell_number(F.col("text"), F.col("number")))).alias(c)
         for c in columns
     ]
-    rows = data.groupBy("panel_id", "file_id", "row").agg(*aggs)
-    return rows, mapping
+    files_targets = F.collect_set(F.when(F.col("row") == HEADER_ROW[feed], F.col("_target"))).over(
+        Window.partitionBy("file_id")
+    )
+    data = targeted.withColumn("_targets", files_targets).where(
+        (F.col("row") > HEADER_ROW[feed]) & F.col("_target").isNotNull()
+    )
+    return data.groupBy("panel_id", "file_id", "row").agg(*aggs, F.first("_targets").alias("_targets"))
 
 
 def real_fx_daily_of(files: DataFrame, rules: DataFrame) -> DataFrame:
-    rows, _ = mapped_sheet(chosen_files(files, REAL_FX), rules, REAL_FX, REAL_FX_COLUMNS)
+    rows = mapped_sheet(chosen_files(files, REAL_FX), rules, REAL_FX, REAL_FX_COLUMNS)
     return (
         rows.where(F.col("fecha").isNotNull())
         .groupBy("panel_id", "fecha")
@@ -159,17 +188,11 @@ def real_fx_daily_of(files: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def fx_bands_daily_of(files: DataFrame, rules: DataFrame) -> DataFrame:
-    rows, mapping = mapped_sheet(chosen_files(files, FX_BANDS), rules, FX_BANDS, BAND_COLUMNS)
-    complete = (
-        mapping.groupBy("file_id")
-        .agg(F.collect_set("target").alias("_t"))
-        .where(F.size(F.array_except(F.array(*[F.lit(c) for c in REQUIRED[FX_BANDS]]), F.col("_t"))) == 0)
-        .select("file_id")
-    )
+    rows = mapped_sheet(chosen_files(files, FX_BANDS), rules, FX_BANDS, BAND_COLUMNS)
+    required = F.array(*[F.lit(c) for c in REQUIRED[FX_BANDS]])
     first = F.min_by(F.struct(*BAND_COLUMNS), F.col("row")).alias("_r")
     return (
-        rows.join(complete, "file_id", "left_semi")
-        .where(F.col("fecha").isNotNull())
+        rows.where((F.size(F.array_except(required, F.col("_targets"))) == 0) & F.col("fecha").isNotNull())
         .groupBy("panel_id", "fecha")
         .agg(first)
         .select("panel_id", "fecha", *[F.col(f"_r.{c}").alias(c) for c in BAND_COLUMNS])

@@ -65,14 +65,14 @@ def assemble_pages(
     Returns ``keys, ord, fecha_text, valor_text`` with ``ord = offset + position``.
     """
     keys = list(keys)
-    by_offset = Window.partitionBy(*keys, "offset").orderBy(
-        F.col("fetched_at").desc(), F.col("_h").desc()
-    )
     seq = Window.partitionBy(*keys).orderBy("offset")
     upto = seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = seq.rowsBetween(Window.unboundedPreceding, -1)
 
-    candidates = (
+    # Parse each body once: the parsed struct is one projected column, and the
+    # usable flag and records are read from it in the next projection.  No filter
+    # touches the parse before the window, so Catalyst cannot re-inline it.
+    parsed = (
         pages.where(
             (F.col("status") == 200)
             & (F.col("offset") >= 0)
@@ -82,12 +82,23 @@ def assemble_pages(
         .select(*keys, "offset", "fetched_at", "status", "body")
         # One exchange serves both window specs below: (keys, offset) refines keys.
         .repartition(*keys)
-        .withColumn("_p", parse_page_body(F.col("body")))
-        .where(page_is_usable(F.col("status"), F.col("_p")))
-        .withColumn("_h", F.xxhash64("body"))
-        .withColumn("_rn", F.row_number().over(by_offset))
-        .where(F.col("_rn") == 1)
-        .select(*keys, "offset", page_records(F.col("_p")).alias("records"))
+        .select(*keys, "offset", "fetched_at", "status", F.xxhash64("body").alias("_h"), parse_page_body(F.col("body")).alias("_p"))
+        .select(
+            *keys,
+            "offset",
+            "fetched_at",
+            "_h",
+            page_is_usable(F.col("status"), F.col("_p")).alias("_usable"),
+            page_records(F.col("_p")).alias("records"),
+        )
+    )
+    by_offset = Window.partitionBy(*keys, "offset").orderBy(
+        F.col("_usable").desc(), F.col("fetched_at").desc(), F.col("_h").desc()
+    )
+    candidates = (
+        parsed.withColumn("_rn", F.row_number().over(by_offset))
+        .where((F.col("_rn") == 1) & F.col("_usable"))
+        .select(*keys, "offset", "records")
         .withColumn("n", F.size("records"))
     )
     used = (
@@ -138,11 +149,17 @@ def page_status(
     )
     parsed = (
         pages.where((F.col("offset") >= 0) & (F.col("offset") < max_records) & (F.col("offset") % page_size == 0))
-        .select(*keys, "offset", "fetched_at", "status", "body")
-        .withColumn("_p", parse_page_body(F.col("body")))
-        .withColumn("_usable", page_is_usable(F.col("status"), F.col("_p")))
-        .withColumn("_n", F.when(F.col("_usable"), F.size(page_records(F.col("_p")))))
-        .withColumn("_key", F.when(F.col("_usable"), F.struct("fetched_at", F.xxhash64("body").alias("h"))))
+        .select(*keys, "offset", "fetched_at", "status", F.xxhash64("body").alias("_h"), parse_page_body(F.col("body")).alias("_p"))
+        .select(
+            *keys,
+            "offset",
+            "fetched_at",
+            "_h",
+            page_is_usable(F.col("status"), F.col("_p")).alias("_usable"),
+            F.size(page_records(F.col("_p"))).alias("_size"),
+        )
+        .withColumn("_n", F.when(F.col("_usable"), F.col("_size")))
+        .withColumn("_key", F.when(F.col("_usable"), F.struct("fetched_at", "_h")))
     )
     per_offset = parsed.groupBy(*keys, "offset").agg(
         F.max_by("_n", "_key").alias("n"),

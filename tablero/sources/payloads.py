@@ -70,64 +70,81 @@ def parse_envelope(body: Column) -> Column:
     return F.when(_starts_object(body) & parsed["_corrupt"].isNull(), parsed["refRates"])
 
 
-def delivery_health(source: Column, feed: Column, status: Column, body: Column) -> Column:
-    """Whether a delivery can be used, by the shape its source and feed promise."""
-    ok = F.coalesce(status == 200, F.lit(False))
-    records = parse_records(body)
-    rows = parse_rows(body)
-    header = F.get(rows, 0)
+def with_parsed(deliveries: DataFrame) -> DataFrame:
+    """Parse each body once, with the shape its source and feed promise.
+
+    Adds ``_rec`` (array of objects), ``_rows`` (header-first rows) and ``_env``
+    (the ``refRates`` list); only the one matching the delivery is filled.
+    Downstream expressions read these columns, so no filter re-inlines a parse.
+    """
+    body, feed, source = F.col("body"), F.col("feed"), F.col("source")
+    is_policy = feed == POLICY_FEED
+    return deliveries.withColumns(
+        {
+            "_rec": F.when(~is_policy & (source != "fallback"), parse_records(body)),
+            "_rows": F.when(~is_policy & (source == "fallback"), parse_rows(body)),
+            "_env": F.when(is_policy, parse_envelope(body)),
+        }
+    )
+
+
+def health_of_parsed() -> Column:
+    """Whether a delivery (with :func:`with_parsed` columns) can be used."""
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    header = F.get(F.col("_rows"), 0)
     fallback_ok = (
         F.coalesce(F.array_contains(header, F.lit("Fecha")), F.lit(False))
-        & F.coalesce(F.array_contains(header, header_value_name(feed)), F.lit(False))
-        & (F.coalesce(F.size(rows), F.lit(0)) >= 2)
+        & F.coalesce(F.array_contains(header, header_value_name(F.col("feed"))), F.lit(False))
+        & (F.coalesce(F.size("_rows"), F.lit(0)) >= 2)
     )
-    policy_ok = F.coalesce(F.size(parse_envelope(body)), F.lit(0)) > 0
     shape_ok = (
-        F.when(feed == POLICY_FEED, policy_ok)
-        .when(source == "fallback", fallback_ok)
-        .otherwise(F.coalesce(F.size(records), F.lit(0)) > 0)
+        F.when(F.col("feed") == POLICY_FEED, F.coalesce(F.size("_env"), F.lit(0)) > 0)
+        .when(F.col("source") == "fallback", fallback_ok)
+        .otherwise(F.coalesce(F.size("_rec"), F.lit(0)) > 0)
     )
     return ok & F.coalesce(shape_ok, F.lit(False))
 
 
-def decode_records(deliveries: DataFrame, carry: Sequence[str]) -> DataFrame:
+def delivery_health(deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` with parsed bodies and a ``_healthy`` flag."""
+    parsed = with_parsed(deliveries)
+    return parsed.select(*parsed.columns, health_of_parsed().alias("_healthy"))
+
+
+def decode_records(deliveries: DataFrame, carry: Sequence[str], healthy_only: bool = False) -> DataFrame:
     """One row per element of a JSON array of objects (status-200 deliveries only).
 
     Returns ``carry, ord, fecha_text, value_text``; the value is ``venta`` for
     quotes and ``valor`` for country risk.  Bodies that do not parse yield nothing.
     """
-    return (
-        deliveries.where(F.col("status") == 200)
-        .select(*carry, F.posexplode(parse_records(F.col("body"))).alias("ord", "_r"))
-        .select(
-            *carry,
-            F.col("ord").cast("int").alias("ord"),
-            F.col("_r.fecha").alias("fecha_text"),
-            F.when(F.col("feed") == RISK_FEED, F.col("_r.valor"))
-            .otherwise(F.col("_r.venta"))
-            .alias("value_text"),
-        )
+    parsed = delivery_health(deliveries.where(F.col("status") == 200))
+    records = F.when(F.col("_healthy"), F.col("_rec")) if healthy_only else F.col("_rec")
+    return parsed.select(*carry, F.posexplode(records).alias("ord", "_r")).select(
+        *carry,
+        F.col("ord").cast("int").alias("ord"),
+        F.col("_r.fecha").alias("fecha_text"),
+        F.when(F.col("feed") == RISK_FEED, F.col("_r.valor")).otherwise(F.col("_r.venta")).alias("value_text"),
     )
 
 
-def decode_header_rows(deliveries: DataFrame, carry: Sequence[str]) -> DataFrame:
+def decode_header_rows(deliveries: DataFrame, carry: Sequence[str], healthy_only: bool = False) -> DataFrame:
     """Data rows of header-first JSON arrays, keyed by the header names.
 
     Returns ``carry, ord, fecha_text, value_text`` with ``ord`` counting data rows
     from 1.  A header alone, or one lacking ``Fecha`` or the value name, yields nothing.
     """
-    with_rows = deliveries.where(F.col("status") == 200).select(
-        *carry, parse_rows(F.col("body")).alias("_rows")
-    )
+    parsed = delivery_health(deliveries.where(F.col("status") == 200))
+    rows = F.when(F.col("_healthy"), F.col("_rows")) if healthy_only else F.col("_rows")
     header = F.get(F.col("_rows"), 0)
-    located = with_rows.select(
+    located = parsed.select(
         *carry,
-        "_rows",
+        rows.alias("_use"),
         F.array_position(header, F.lit("Fecha")).alias("_ifecha"),
         F.array_position(header, header_value_name(F.col("feed"))).alias("_ivalue"),
-    ).where((F.col("_ifecha") > 0) & (F.col("_ivalue") > 0))
+    )
+    usable = F.when((F.col("_ifecha") > 0) & (F.col("_ivalue") > 0), F.col("_use"))
     return (
-        located.select(*carry, "_ifecha", "_ivalue", F.posexplode("_rows").alias("ord", "_row"))
+        located.select(*carry, "_ifecha", "_ivalue", F.posexplode(usable).alias("ord", "_row"))
         .where(F.col("ord") >= 1)
         .select(
             *carry,
@@ -138,20 +155,18 @@ def decode_header_rows(deliveries: DataFrame, carry: Sequence[str]) -> DataFrame
     )
 
 
-def decode_envelope(deliveries: DataFrame, carry: Sequence[str]) -> DataFrame:
+def decode_envelope(deliveries: DataFrame, carry: Sequence[str], healthy_only: bool = False) -> DataFrame:
     """Records under the ``refRates`` envelope of status-200 object bodies.
 
     Returns ``carry, ord, fecha_text, value_text`` (``effectiveDate``, ``percentRate``).
     """
-    return (
-        deliveries.where(F.col("status") == 200)
-        .select(*carry, F.posexplode(parse_envelope(F.col("body"))).alias("ord", "_r"))
-        .select(
-            *carry,
-            F.col("ord").cast("int").alias("ord"),
-            F.col("_r.effectiveDate").alias("fecha_text"),
-            F.col("_r.percentRate").alias("value_text"),
-        )
+    parsed = delivery_health(deliveries.where(F.col("status") == 200))
+    env = F.when(F.col("_healthy"), F.col("_env")) if healthy_only else F.col("_env")
+    return parsed.select(*carry, F.posexplode(env).alias("ord", "_r")).select(
+        *carry,
+        F.col("ord").cast("int").alias("ord"),
+        F.col("_r.effectiveDate").alias("fecha_text"),
+        F.col("_r.percentRate").alias("value_text"),
     )
 
 
@@ -164,12 +179,7 @@ def choose_source(deliveries: DataFrame, keys: Sequence[str] = ("panel_id", "fee
     panel does not concentrate in one task.
     """
     keys = list(keys)
-    healthy = deliveries.select(
-        *keys,
-        "source",
-        "priority",
-        delivery_health(F.col("source"), F.col("feed"), F.col("status"), F.col("body")).alias("_ok"),
-    )
+    healthy = delivery_health(deliveries).select(*keys, "source", "priority", F.col("_healthy").alias("_ok"))
     per_source = healthy.groupBy(*keys, "priority", "source").agg(
         F.count(F.when(F.col("_ok"), 1)).alias("_healthy")
     )

@@ -65,14 +65,16 @@ def grain_lists(parsed: DataFrame) -> DataFrame:
 
     Returns ``snapshot_id, panel_id, written_at, grain, fechas, measure, vals``.
     """
-    per_grain = parsed.where("readable").select(
+    # No filter on the parse: unreadable snapshots contribute NULL maps, which
+    # explode to nothing, so each body is parsed exactly once.
+    per_grain = parsed.select(
         "snapshot_id",
         "panel_id",
         "written_at",
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(g).alias("grain"), F.col(src).alias("m"))
+                    F.struct(F.lit(g).alias("grain"), F.when(F.col("readable"), F.col(src)).alias("m"))
                     for src, g in GRAINS
                 ]
             )
@@ -118,9 +120,8 @@ def snapshot_cells(parsed: DataFrame) -> DataFrame:
 
 def latest_readable(parsed: DataFrame) -> DataFrame:
     """``panel_id, snapshot_id`` of each panel's state: the newest readable version."""
-    return parsed.where("readable").groupBy("panel_id").agg(
-        F.max_by("snapshot_id", F.struct("written_at", "snapshot_id")).alias("snapshot_id")
-    )
+    newest = F.max_by("snapshot_id", F.when(F.col("readable"), F.struct("written_at", "snapshot_id")))
+    return parsed.groupBy("panel_id").agg(newest.alias("snapshot_id")).where(F.col("snapshot_id").isNotNull())
 
 
 def dedupe_positions(cells: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spreadsheet (xlsx) deliveries.
 
 Spark has no spreadsheet source, so decoding the first sheet of each file is the
-one per-file Python step: ``mapInPandas`` turns every file into cell rows
+one per-file Python step: ``mapInArrow`` turns every file into cell rows
 ``(file_id, row, col, text, number)`` on the executors, and everything after that
 (header mapping, reshaping, choosing files) is ordinary DataFrame work.
 
@@ -21,7 +21,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,37 +141,35 @@ def read_first_sheet(content: bytes) -> list[tuple[int, int, str | None, float |
 
 
 def _decode_batches(carry: tuple[str, ...]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("file_id").to_pylist()
+            carried = {k: batch.column(k).to_pylist() for k in carry}
             out = {k: [] for k in ("file_id", *carry, "row", "col", "text", "number")}
-
-            def emit(i, r, c, t, n):
-                out["file_id"].append(pdf["file_id"].iat[i])
-                for k in carry:
-                    out[k].append(pdf[k].iat[i])
-                out["row"].append(r)
-                out["col"].append(c)
-                out["text"].append(t)
-                out["number"].append(n)
-
-            for i, content in enumerate(pdf["content"]):
+            for i, content in enumerate(batch.column("content").to_pylist()):
                 try:
-                    cells = read_first_sheet(bytes(content))
+                    cells = [(0, 0, None, 1.0)] + read_first_sheet(content)
                 except WorkbookError as e:
-                    emit(i, 0, 0, f"unreadable workbook: {e}", 0.0)
-                    continue
-                emit(i, 0, 0, None, 1.0)
-                for r, c, t, n in cells:
-                    emit(i, r, c, t, n)
-            frame = {
-                "file_id": pd.Series(out["file_id"], dtype="int64"),
-                **{k: pd.Series(out[k], dtype="object") for k in carry},
-                "row": pd.Series(out["row"], dtype="int32"),
-                "col": pd.Series(out["col"], dtype="int32"),
-                "text": pd.Series(out["text"], dtype="object"),
-                "number": pd.Series(out["number"], dtype="float64"),
-            }
-            yield pd.DataFrame(frame)
+                    cells = [(0, 0, f"unreadable workbook: {e}", 0.0)]
+                n = len(cells)
+                out["file_id"].extend([ids[i]] * n)
+                for k in carry:
+                    out[k].extend([carried[k][i]] * n)
+                rows, cols, texts, numbers = zip(*cells)
+                out["row"].extend(rows)
+                out["col"].extend(cols)
+                out["text"].extend(texts)
+                out["number"].extend(numbers)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "file_id": pa.array(out["file_id"], pa.int64()),
+                    **{k: pa.array(out[k], pa.string()) for k in carry},
+                    "row": pa.array(out["row"], pa.int32()),
+                    "col": pa.array(out["col"], pa.int32()),
+                    "text": pa.array(out["text"], pa.string()),
+                    "number": pa.array(out["number"], pa.float64()),
+                }
+            )
 
     return run
 
@@ -186,7 +184,11 @@ def decode_workbooks(files: DataFrame, carry: tuple[str, ...] = ("panel_id", "fe
     cells fill ``text``.  Carried columns must be strings.
     """
     schema = "file_id bigint, " + "".join(f"{k} string, " for k in carry) + "row int, col int, text string, number double"
-    return files.select("file_id", *carry, "content").mapInPandas(_decode_batches(tuple(carry)), schema)
+    # Spread files over tasks by id (a fixed count, so adaptive execution keeps
+    # the decode parallel); the cells come out clustered by file.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("file_id", *carry, "content").repartition(tasks, "file_id")
+    return spread.mapInArrow(_decode_batches(tuple(carry)), schema)
 
 
 def cells_of(decoded: DataFrame) -> DataFrame:
