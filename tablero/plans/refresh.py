@@ -19,9 +19,12 @@ def _grain_document(wide: DataFrame, period: str, fmt: str | None) -> DataFrame:
     rows = wide.groupBy("panel_id").agg(
         F.array_sort(F.collect_list(F.struct(key.alias("_k"), *cols))).alias("_rows")
     )
+    def field(name: str):
+        return lambda r: r[name]
+
     doc = F.struct(
-        F.transform("_rows", lambda r: r["_k"]).alias("fecha"),
-        *[F.transform("_rows", lambda r, c=c: r[c]).alias(c) for c in cols],
+        F.transform("_rows", field("_k")).alias("fecha"),
+        *[F.transform("_rows", field(c)).alias(c) for c in cols],
     )
     return rows.select("panel_id", F.to_json(doc).alias("doc"))
 
