@@ -131,7 +131,7 @@ def date_texts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
+# Equivalent SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
 
 PANEL_INVENTORY = """
 WITH panels AS (

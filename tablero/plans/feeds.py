@@ -85,14 +85,21 @@ def delivery_order(fetched_at: Column, payload_id: Column, value: Column, ord_:
     return F.struct(fetched_at, payload_id, value.isNotNull(), ord_)
 
 
-def daily_feed_values(payloads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
-    """``panel_id, fecha`` and one column per feed (see ``FEED_COLUMNS``)."""
+def daily_feed_values(payloads: DataFrame, feeds: tuple[str, ...], presence: bool = False) -> DataFrame:
+    """``panel_id, fecha`` and one column per feed (see ``FEED_COLUMNS``).
+
+    With ``presence=True`` a boolean ``_has_<column>`` per feed tells whether the
+    feed has a record on that date, so several feeds can share one pass and
+    still be split into their own rows.
+    """
     recs = chosen_records(payloads, feeds)
     order = delivery_order(F.col("fetched_at"), F.col("payload_id"), F.col("value"), F.col("ord"))
     aggs = []
     for feed in feeds:
         mine = F.col("feed") == feed
         aggs.append(F.max_by(F.when(mine, F.col("value")), F.when(mine, order)).alias(FEED_COLUMNS[feed]))
+        if presence:
+            aggs.append(F.max(mine).alias("_has_" + FEED_COLUMNS[feed]))
     return recs.groupBy("panel_id", "fecha").agg(*aggs)
 
 
@@ -215,7 +222,7 @@ def fallback_value_texts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
+# Equivalent SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
 
 DUPLICATE_DELIVERIES = """
 SELECT panel_id, feed, source, fetched_at, CAST(COUNT(*) AS INTEGER) AS copies, MIN(payload_id) AS first_id

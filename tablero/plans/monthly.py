@@ -21,7 +21,8 @@ from tablero.functions import ratio, spread_pct
 from tablero.operators.align import complete_grid, pivot_measures
 from tablero.operators.joins import materialize
 from tablero.operators.windows import chain_index, forward_fill, pct_change, retain_latest, shift_periods
-from tablero.plans.feeds import country_risk_monthly, fx_quotes_monthly, policy_rate_monthly
+from tablero.plans.feeds import daily_feed_values, policy_rate_monthly, to_monthly
+from tablero.sources.payloads import QUOTE_FEEDS, RISK_FEED
 from tablero.plans.prices import revised_prices
 from tablero.plans.series import catalog_for_grain, catalog_names, monthly_series
 from tablero.plans.workbooks import BAND_COLUMNS, REAL_FX_COLUMNS, fx_bands_monthly, real_fx_monthly
@@ -46,23 +47,29 @@ def _long(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.unpivot(["panel_id", "month"], cols, "measure", "value")
 
 
-def monthly_sources(spark: SparkSession, root: str) -> DataFrame:
+def monthly_sources(spark: SparkSession, root: str, state: DataFrame | None = None) -> DataFrame:
     """All monthly feeds as long rows ``panel_id, month, measure, value``.
 
     A wide feed row contributes every one of its columns, NULLs included.
     """
     t = Landing(spark, root)
+    state = state_rows(t.snapshots) if state is None else state
     catalog = monthly_series(t.series_pages, t.series_catalog).select(
         "panel_id", "month", F.col("series").alias("measure"), "value"
     )
+    # Quotes and risk share one pass over the deliveries; each keeps its own rows.
+    delivered = daily_feed_values(t.feed_payloads, QUOTE_FEEDS + (RISK_FEED,), presence=True)
+    has_quote = F.col("_has_dolar_mep") | F.col("_has_dolar_blue") | F.col("_has_dolar_ccl")
+    quotes = to_monthly(delivered.where(has_quote), QUOTE_COLUMNS)
+    risk = to_monthly(delivered.where(F.col("_has_riesgo_pais")), ["riesgo_pais"])
     parts = [
         catalog,
-        _long(fx_quotes_monthly(spark, root), QUOTE_COLUMNS),
-        _long(country_risk_monthly(spark, root), ["riesgo_pais"]),
+        _long(quotes, QUOTE_COLUMNS),
+        _long(risk, ["riesgo_pais"]),
         _long(fx_bands_monthly(spark, root), BAND_COLUMNS),
         _long(real_fx_monthly(spark, root), REAL_FX_COLUMNS),
         _long(policy_rate_monthly(spark, root), ["tasa_fed"]),
-        _long(revised_prices(t.workbooks, state_rows(t.snapshots)), [US_PRICE_MEASURE]),
+        _long(revised_prices(t.workbooks, state), [US_PRICE_MEASURE]),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -131,8 +138,8 @@ def merge_with_state(sources: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merged_monthly(spark: SparkSession, root: str) -> DataFrame:
-    t = Landing(spark, root)
-    return merge_with_state(monthly_sources(spark, root), stored_nominal(state_rows(t.snapshots)))
+    state = state_rows(Landing(spark, root).snapshots)
+    return merge_with_state(monthly_sources(spark, root, state), stored_nominal(state))
 
 
 def filled_of(merged: DataFrame) -> DataFrame:
@@ -325,8 +332,9 @@ def panel_month_gaps(spark: SparkSession, root: str) -> DataFrame:
 def revision_audit(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cells where newly landed data disagrees with the stored state."""
     t = Landing(spark, root)
-    new = grid_of(monthly_sources(spark, root)).where(F.col("value").isNotNull())
-    stored = stored_nominal(state_rows(t.snapshots)).where(F.col("value").isNotNull())
+    state = state_rows(t.snapshots)
+    new = grid_of(monthly_sources(spark, root, state)).where(F.col("value").isNotNull())
+    stored = stored_nominal(state).where(F.col("value").isNotNull())
     j = new.withColumnRenamed("value", "new").join(
         stored.withColumnRenamed("value", "stored"), ["panel_id", "month", "measure"]
     )

@@ -176,7 +176,7 @@ def duplicate_page_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
+# Equivalent SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
 
 UNCATALOGUED_SERIES = """
 SELECT p.series_id, COUNT(DISTINCT p.panel_id) AS panels, COUNT(*) AS page_rows

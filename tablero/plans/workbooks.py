@@ -311,7 +311,7 @@ def fx_bands_monthly(spark: SparkSession, root: str) -> DataFrame:
     return resample_last(daily, ["panel_id"], month_key("fecha"), BAND_COLUMNS, "fecha", period_name="month")
 
 
-# Reference SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
+# Equivalent SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
 
 WORKBOOK_CHOICE = """
 SELECT panel_id, feed, file_id, name, folder FROM (

@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with equivalent SQL run by DuckDB over the same tables."""
 
 import math
 
@@ -27,7 +27,7 @@ def normal(v):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_equivalent_sql(spark, sf001, job, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
