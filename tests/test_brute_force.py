@@ -183,3 +183,95 @@ def test_snapshot_rows(spark, data_dir):
     got = {(r["panel_id"], r["grain"], r["period"], r["measure"]): r["value"] for r in state.snapshot_rows(spark, path).collect()}
     assert set(got) == set(exp)
     assert all(close(v, exp[k]) for k, v in got.items())
+
+
+def choose(files, feed):
+    best = {}
+    for f in files:
+        if f["feed"] != feed:
+            continue
+        low = f["name"].lower()
+        if feed == "price_level" and not (low.startswith("seriesreport") and low.endswith(".xlsx")):
+            continue
+        k = (f["priority"], -f["modified"].timestamp(), f["name"], f["file_id"])
+        if f["panel_id"] not in best or k < best[f["panel_id"]][0]:
+            best[f["panel_id"]] = (k, f)
+    return {p: f for p, (_, f) in best.items()}
+
+
+def sheet(content):
+    from tablero.sources.workbooks import WorkbookError, read_first_sheet
+
+    try:
+        return read_first_sheet(content)
+    except WorkbookError:
+        return None
+
+
+def mapped(cells, header_row, rules, feed):
+    heads = {}
+    for r, c, t, n in cells:
+        if r == header_row:
+            text = t if t is not None else (str(int(n)) if n == int(n) else str(n))
+            label = text.strip().lower()
+            for rule in sorted((x for x in rules if x["feed"] == feed), key=lambda x: x["rule_no"]):
+                if (rule["match"] == "equals" and label == rule["pattern"]) or (
+                    rule["match"] == "contains" and rule["pattern"] in label
+                ):
+                    heads[c] = rule["target"]
+                    break
+    kept = {}
+    for c in sorted(heads):
+        if heads[c] not in kept.values():
+            kept[c] = heads[c]
+    return kept
+
+
+def cell_date(t, n):
+    if n is not None:
+        return dt.date(1899, 12, 30) + dt.timedelta(days=int(math.floor(n)))
+    return iso(t.strip()) if t else None
+
+
+def cell_num(t, n):
+    if n is not None:
+        return n
+    return number(t.strip()) if t else None
+
+
+def test_fx_bands_and_real_fx_daily(spark, data_dir):
+    from tablero.plans import workbooks
+
+    path = os.path.join(data_dir, "sf0.1")
+    files = rows(path, "workbooks")
+    rules = rows(path, "header_rules")
+    for feed, header_row, job in (("fx_bands", 7, workbooks.fx_bands_daily), ("real_fx", 2, workbooks.real_fx_daily)):
+        exp = {}
+        for panel, f in choose(files, feed).items():
+            cells = sheet(f["content"])
+            if cells is None:
+                continue
+            cols = mapped(cells, header_row, rules, feed)
+            if feed == "fx_bands" and not {"fecha", "banda_inferior", "banda_superior"} <= set(cols.values()):
+                continue
+            by_row = defaultdict(dict)
+            for r, c, t, n in cells:
+                if r > header_row and c in cols:
+                    by_row[r][cols[c]] = (t, n)
+            for r in sorted(by_row):
+                vals = by_row[r]
+                d = cell_date(*vals["fecha"]) if "fecha" in vals else None
+                if d is None:
+                    continue
+                measures = {k: cell_num(*v) for k, v in vals.items() if k != "fecha"}
+                key = (panel, d)
+                if feed == "fx_bands":
+                    exp.setdefault(key, measures)
+                else:
+                    cur = exp.setdefault(key, {})
+                    cur.update({k: v for k, v in measures.items() if v is not None})
+        got = {(r["panel_id"], r["fecha"]): r.asDict() for r in job(spark, path).collect()}
+        assert set(got) == set(exp), feed
+        for key, row in got.items():
+            for k, v in exp[key].items():
+                assert close(row[k], v), (feed, key, k)
