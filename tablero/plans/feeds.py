@@ -19,6 +19,7 @@ from tablero.sources.payloads import (
     QUOTE_FEEDS,
     RISK_FEED,
     choose_source,
+    decode_any,
     decode_envelope,
     decode_header_rows,
     decode_records,
@@ -64,20 +65,16 @@ def chosen_records(payloads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     feed_rows = payloads.where(F.col("feed").isin(*feeds))
     choice = source_choice(feed_rows).where(F.col("used") != "none").select("panel_id", "feed", "priority")
     chosen = feed_rows.join(choice, ["panel_id", "feed", "priority"], "left_semi")
-    primary = decode_records(chosen.where(F.col("source") == "primary"), list(CARRY), healthy_only=True).select(
-        *CARRY, "ord", parse_iso_date("fecha_text").alias("fecha"), parse_number("value_text").alias("value")
-    )
-    fallback = (
-        decode_header_rows(chosen.where(F.col("source") == "fallback"), list(CARRY), healthy_only=True)
-        .select(
-            *CARRY,
-            "ord",
-            parse_dmy_date("fecha_text").alias("fecha"),
-            parse_locale_number("value_text").alias("value"),
-        )
-        .where(F.col("value").isNotNull())
+    recs = decode_any(chosen, list(CARRY), healthy_only=True)
+    is_fallback = F.col("source") == "fallback"
+    typed = recs.select(
+        *CARRY,
+        "ord",
+        F.when(is_fallback, parse_dmy_date("fecha_text")).otherwise(parse_iso_date("fecha_text")).alias("fecha"),
+        F.when(is_fallback, parse_locale_number("value_text")).otherwise(parse_number("value_text")).alias("value"),
     )
-    return primary.unionByName(fallback).where(F.col("fecha").isNotNull())
+    # Fallback rows whose value does not parse are dropped; primary rows keep NULLs.
+    return typed.where(F.col("fecha").isNotNull() & (~is_fallback | F.col("value").isNotNull()))
 
 
 def delivery_order(fetched_at: Column, payload_id: Column, value: Column, ord_: Column) -> Column:

@@ -16,12 +16,8 @@ WHOLESALE_FX_SERIES_ID = 7005
 
 
 def catalog_for_grain(catalog: DataFrame, grain: str) -> DataFrame:
-    """``series_id, series, deflator`` of one grain; repeated catalogue rows collapse."""
-    return (
-        catalog.where(F.col("grain") == grain)
-        .groupBy("series_id")
-        .agg(F.first("series").alias("series"), F.first("deflator").alias("deflator"))
-    )
+    """``series_id, series, deflator`` of one grain (unique per grain by the catalogue's promise)."""
+    return catalog.where(F.col("grain") == grain).select("series_id", "series", "deflator")
 
 
 def catalog_names(catalog: DataFrame, grain: str, max_rows: int = 10_000) -> list[str]:

@@ -170,6 +170,48 @@ def decode_envelope(deliveries: DataFrame, carry: Sequence[str], healthy_only: b
     )
 
 
+def decode_any(deliveries: DataFrame, carry: Sequence[str], healthy_only: bool = False) -> DataFrame:
+    """Records of primary and fallback quote or risk deliveries in one pass.
+
+    Each body is parsed once with its own shape and turned into one list of
+    ``(ord, fecha_text, value_text)``; a single explode follows.  Primary
+    positions count from 0, fallback data rows from 1.
+    """
+    parsed = delivery_health(deliveries.where(F.col("status") == 200))
+    header = F.get(F.col("_rows"), 0)
+    ifecha = F.array_position(header, F.lit("Fecha"))
+    ivalue = F.array_position(header, header_value_name(F.col("feed")))
+    is_risk = F.col("feed") == RISK_FEED
+    primary = F.transform(
+        F.col("_rec"),
+        lambda r, i: F.struct(
+            i.alias("ord"),
+            r["fecha"].alias("fecha_text"),
+            F.when(is_risk, r["valor"]).otherwise(r["venta"]).alias("value_text"),
+        ),
+    )
+    fallback = F.when(
+        (ifecha > 0) & (ivalue > 0),
+        F.filter(
+            F.transform(
+                F.col("_rows"),
+                lambda row, i: F.struct(
+                    i.alias("ord"),
+                    F.get(row, ifecha - 1).alias("fecha_text"),
+                    F.get(row, ivalue - 1).alias("value_text"),
+                ),
+            ),
+            lambda x: x["ord"] >= 1,
+        ),
+    )
+    records = F.coalesce(primary, fallback)
+    if healthy_only:
+        records = F.when(F.col("_healthy"), records)
+    return parsed.select(*carry, F.explode(records).alias("_r")).select(
+        *carry, F.col("_r.ord").cast("int").alias("ord"), "_r.fecha_text", "_r.value_text"
+    )
+
+
 def choose_source(deliveries: DataFrame, keys: Sequence[str] = ("panel_id", "feed")) -> DataFrame:
     """Failover decision per key: the most preferred source with a healthy delivery.
 
