@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.functions import ratio, spread_pct
-from tablero.operators.align import complete_grid, pivot_measures
+from tablero.operators.align import complete_grid
+from tablero.operators.deflate import deflate_by_level, deflate_by_rate
 from tablero.operators.joins import materialize
 from tablero.operators.windows import chain_index, forward_fill, pct_change, retain_latest, shift_periods
 from tablero.plans.feeds import daily_feed_values, policy_rate_monthly, to_monthly
@@ -365,11 +366,13 @@ def monthly_panel_of(spark: SparkSession, root: str) -> DataFrame:
     measures, as published); ``<m>_corriente`` nominal copies of deflated
     measures; ``us_cpi_index``, ``ipc_index``, ``tc_mayorista_var``,
     ``brecha_mep/blue/ccl``; ``rem_interanual`` shifted to the month it forecasts.
+
+    After the pivot a panel is one partition of at most one row per month, so
+    every derivation is a window over that one exchange; there are no joins.
     """
     t = Landing(spark, root)
     catalog = t.series_catalog
-    # Seven derived branches read the filled grid; compute it once.
-    filled = materialize(filled_monthly(spark, root))
+    filled = filled_monthly(spark, root)
     usd, ars = usd_measures(catalog), ars_measures(catalog)
     base = sorted(
         set(catalog_names(catalog, "month"))
@@ -378,37 +381,27 @@ def monthly_panel_of(spark: SparkSession, root: str) -> DataFrame:
         | set(BAND_COLUMNS)
         | set(REAL_FX_COLUMNS)
     )
-    wide = pivot_measures(filled.select("panel_id", "month", "measure", "value"), KEYS + ["month"], base)
-    us_idx = us_cpi_index_of(filled)
-    ipc_idx = ipc_index_of(filled)
-    has_us = us_idx.select("panel_id").distinct().withColumn("_has_us", F.lit(True))
-    has_ipc = ipc_idx.select("panel_id").distinct().withColumn("_has_ipc", F.lit(True))
-    joined = (
-        wide.join(us_idx, ["panel_id", "month"], "left")
-        .join(ipc_idx, ["panel_id", "month"], "left")
-        .join(has_us, "panel_id", "left")
-        .join(has_ipc, "panel_id", "left")
-        .join(wholesale_change_of(filled), ["panel_id", "month"], "left")
-        .join(spreads_of(filled), ["panel_id", "month"], "left")
-        .join(expectation_of(filled).withColumnRenamed(SHIFTED_MEASURE, "_rem"), ["panel_id", "month"], "left")
+    long = filled.select("panel_id", "month", "measure", "value")
+    wide = long.groupBy("panel_id", "month").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in base],
+        F.max(F.col("measure") == INFLATION_MEASURE).alias("_has_ipc"),
+    ).repartition("panel_id")
+    spreads = {
+        "brecha_" + q.split("_")[1]: spread_pct(F.col(q), F.col(RETAIL_FX)) for q in QUOTE_COLUMNS
+    }
+    derived = (
+        wide.withColumns(spreads)
+        .transform(lambda d: pct_change(d, KEYS, "month", WHOLESALE_FX, "tc_mayorista_var"))
+        .transform(lambda d: shift_periods(d, KEYS, "month", SHIFTED_MEASURE, SHIFTED_MEASURE, EXPECTATION_LEAD))
+        .transform(lambda d: deflate_by_level(d, KEYS, "month", US_PRICE_MEASURE, [c for c in base if c in usd], "us_cpi_index"))
+        .transform(
+            lambda d: deflate_by_rate(
+                d, KEYS, "month", INFLATION_MEASURE, [c for c in base if c in ars], "ipc_index", has_rate=F.col("_has_ipc")
+            )
+        )
+        .drop("_has_ipc")
     )
-
-    def deflate(c: str, idx: str, has: str) -> Column:
-        return F.when(F.col(has).isNull(), F.col(c)).otherwise(ratio(F.col(c), F.col(idx)))
-
-    cols = [F.col("panel_id"), F.col("month")]
-    for c in base:
-        if c in usd:
-            cols.append(deflate(c, "us_cpi_index", "_has_us").alias(c))
-        elif c in ars:
-            cols.append(deflate(c, "ipc_index", "_has_ipc").alias(c))
-        elif c == SHIFTED_MEASURE:
-            cols.append(F.col("_rem").alias(c))
-        else:
-            cols.append(F.col(c))
-    cols += [F.col(c).alias(c + "_corriente") for c in base if c in usd or c in ars]
-    cols += [F.col(c) for c in ["us_cpi_index", "ipc_index", "tc_mayorista_var", "brecha_mep", "brecha_blue", "brecha_ccl"]]
-    return retain_latest(joined.select(*cols), KEYS, "month", MONTHLY_RETENTION)
+    return retain_latest(derived, KEYS, "month", MONTHLY_RETENTION)
 
 
 def monthly_panel(spark: SparkSession, root: str) -> DataFrame:

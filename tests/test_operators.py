@@ -136,3 +136,39 @@ def test_complete_grid_is_per_key(spark):
         ("x", "feb", "b"): 2.0,
         ("y", "jan", "c"): 3.0,
     }
+
+
+def test_deflate_by_rate_golden(spark):
+    from tablero.operators.deflate import deflate_by_rate
+
+    df = spark.createDataFrame([("k", i, r, 100.0) for i, r in enumerate([5.0, 25.0, 100.0])], "k string, p int, rate double, v double")
+    out = deflate_by_rate(df, ["k"], "p", "rate", ["v"], "idx").orderBy("p").collect()
+    assert [r["idx"] for r in out] == pytest.approx([0.4, 0.5, 1.0])
+    assert [r["v"] for r in out] == pytest.approx([250.0, 200.0, 100.0])
+    assert [r["v_corriente"] for r in out] == [100.0, 100.0, 100.0]
+
+
+def test_deflate_by_level_golden_and_missing_level(spark):
+    from tablero.operators.deflate import deflate_by_level
+
+    rows = [("k", 0, None, 80.0), ("k", 1, 200.0, 80.0), ("k", 2, 250.0, 80.0), ("z", 0, None, 5.0)]
+    df = spark.createDataFrame(rows, "k string, p int, level double, v double")
+    out = {(r["k"], r["p"]): (r["idx"], r["v"]) for r in deflate_by_level(df, ["k"], "p", "level", ["v"], "idx").collect()}
+    assert out[("k", 0)] == (None, None)
+    assert out[("k", 1)] == (pytest.approx(0.8), pytest.approx(100.0))
+    assert out[("k", 2)] == (1.0, 80.0)
+    assert out[("z", 0)] == (None, 5.0)
+
+
+def test_reshape_helpers(spark):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from tablero.operators.reshape import append_rows, drop_null_keys, ensure_columns
+
+    a = spark.createDataFrame([("x", 1.0), (None, 2.0)], "k string, v double")
+    b = spark.createDataFrame([("y",)], "k string")
+    both = append_rows([a, b], ordinal="src")
+    assert both.count() == 3 and both.where("v is null").count() == 1
+    assert drop_null_keys(a, ["k"]).count() == 1
+    schema = StructType([StructField("k", StringType()), StructField("w", DoubleType())])
+    assert ensure_columns(b, schema).columns == ["k", "w"]
