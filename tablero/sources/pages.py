@@ -6,10 +6,11 @@ the offsets in order and stops before a missing, failed or empty page, after a
 short page, or once ``max_records`` records are taken.
 
 Scale: pages at offsets at or beyond ``max_records`` can never be used (every
-earlier page would have to be full), so they are pruned in the scan.  The only
-shuffle before the explode groups raw pages by (panel, series); each group holds
-at most ``max_records / page_size`` offsets times their retries, whatever the
-size of the table.
+earlier page would have to be full), so they are pruned in the scan.  Bodies are
+parsed in the scan tasks and reduced to one page per (panel, series, offset) by
+a grouped aggregate with map-side partial aggregation, so retries and landed
+copies collapse before the shuffle; the assembly windows then see at most
+``max_records / page_size`` rows per series.
 """
 
 from __future__ import annotations
@@ -69,9 +70,10 @@ def assemble_pages(
     upto = seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = seq.rowsBetween(Window.unboundedPreceding, -1)
 
-    # Parse each body once: the parsed struct is one projected column, and the
-    # usable flag and records are read from it in the next projection.  No filter
-    # touches the parse before the window, so Catalyst cannot re-inline it.
+    # Parse each body once, in the scan tasks, then keep one page per offset
+    # with a grouped max_by: partial aggregation collapses retries and exact
+    # copies inside each task, so even a group of copies holding a large share
+    # of the table never reaches one reducer whole.
     parsed = (
         pages.where(
             (F.col("status") == 200)
@@ -79,9 +81,6 @@ def assemble_pages(
             & (F.col("offset") < max_records)
             & (F.col("offset") % page_size == 0)
         )
-        .select(*keys, "offset", "fetched_at", "status", "body")
-        # One exchange serves both window specs below: (keys, offset) refines keys.
-        .repartition(*keys)
         .select(*keys, "offset", "fetched_at", "status", F.xxhash64("body").alias("_h"), parse_page_body(F.col("body")).alias("_p"))
         .select(
             *keys,
@@ -92,12 +91,11 @@ def assemble_pages(
             page_records(F.col("_p")).alias("records"),
         )
     )
-    by_offset = Window.partitionBy(*keys, "offset").orderBy(
-        F.col("_usable").desc(), F.col("fetched_at").desc(), F.col("_h").desc()
-    )
+    latest_usable = F.when(F.col("_usable"), F.struct("fetched_at", "_h"))
     candidates = (
-        parsed.withColumn("_rn", F.row_number().over(by_offset))
-        .where((F.col("_rn") == 1) & F.col("_usable"))
+        parsed.groupBy(*keys, "offset")
+        .agg(F.max_by("records", latest_usable).alias("records"), F.max("_usable").alias("_any"))
+        .where(F.col("_any"))
         .select(*keys, "offset", "records")
         .withColumn("n", F.size("records"))
     )
