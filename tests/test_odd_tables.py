@@ -44,3 +44,23 @@ def test_monthly_panel_is_one_row_per_month(spark, odd):
     panel = monthly.monthly_panel(spark, odd)
     assert unique(panel, ["panel_id", "month"])
     assert {"ipc_index", "us_cpi_index", "brecha_blue", "m2_corriente"} <= set(panel.columns)
+
+
+def test_daily_panel_written_in_date_order(spark, odd, scratch):
+    target = os.path.join(scratch, "daily")
+    daily.write_daily_panel(daily.daily_panel(spark, odd), target)
+    back = spark.read.parquet(target)
+    assert back.count() == daily.daily_panel(spark, odd).count()
+    for part in back.rdd.glom().collect():
+        keys = [(r["panel_id"], r["fecha"]) for r in part]
+        assert keys == sorted(keys)
+
+
+def test_quarantine_table_keeps_reasons(spark, odd, scratch):
+    from tablero.plans import audit
+
+    target = os.path.join(scratch, "quarantine")
+    audit.write_quarantine(spark, odd, target)
+    back = spark.read.parquet(target)
+    assert back.where("reason is null").count() == 0
+    assert back.count() == audit.landing_quarantine(spark, odd).count()
