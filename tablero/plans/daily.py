@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.operators.windows import retain_latest
+from tablero.operators.windows import forward_fill, retain_latest
 from tablero.plans.feeds import daily_feed_values
 from tablero.plans.series import daily_series
 from tablero.plans.workbooks import BAND_COLUMNS, fx_bands_daily_of
@@ -56,8 +56,6 @@ def daily_panel_of(t: Landing, fill: bool = False) -> DataFrame:
         ]
     )
     if fill:
-        from tablero.operators.windows import forward_fill
-
         wide = forward_fill(wide, ["panel_id"], "fecha", DAILY_COLUMNS)
     return retain_latest(wide, ["panel_id"], "fecha", DAILY_RETENTION)
 

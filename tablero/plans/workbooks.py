@@ -19,7 +19,6 @@ from tablero.functions import (
     parse_number,
     strip_ws,
 )
-from tablero.operators.joins import small_dimension
 from tablero.operators.resample import last_non_null, resample_last
 from tablero.sources.workbooks import cell_label_text, cells_of, decode_workbooks, status_of
 from tablero.tables import Landing
