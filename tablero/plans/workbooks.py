@@ -156,9 +156,10 @@ def cell_number(text: Column, number: Column) -> Column:
 def mapped_sheet(files: DataFrame, rules: DataFrame, feed: str, columns: list[str]) -> DataFrame:
     """Rows of each file's sheet after header mapping.
 
-    Returns ``panel_id, file_id, row, fecha, columns..., _targets`` for data rows
-    below the header; ``_targets`` lists the kept targets of the file.  Cells are
-    decoded once and clustered by file; every later step reuses that clustering.
+    Returns ``panel_id, file_id, row, fecha, columns...`` for data rows below the
+    header, plus ``_targets`` (the file's kept targets) for feeds that require
+    several columns.  Cells are decoded once and clustered by file; every later
+    step reuses that clustering.
     """
     cells = cells_of(decode_workbooks(files)).repartition("file_id")
     targeted = with_column_targets(cells, rules)
@@ -168,6 +169,9 @@ def mapped_sheet(files: DataFrame, rules: DataFrame, feed: str, columns: list[st
         F.max(F.when(F.col("_target") == c, cell_number(F.col("text"), F.col("number")))).alias(c)
         for c in columns
     ]
+    if feed not in REQUIRED or len(REQUIRED[feed]) <= 1:
+        return data.groupBy("panel_id", "file_id", "row").agg(*aggs)
+    # Files must map every required column; carry the file's kept targets along.
     files_targets = F.collect_set(F.when(F.col("row") == HEADER_ROW[feed], F.col("_target"))).over(
         Window.partitionBy("file_id")
     )
