@@ -88,14 +88,15 @@ def snapshot_nan_cells(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_null").cast("bigint").alias("null_cells"),
     )
     # A grain with a fecha list but no other column still gets a row of zeros.
-    parsed = parsed_snapshots(Landing(spark, root).snapshots).where("readable")
+    parsed = parsed_snapshots(Landing(spark, root).snapshots)
+    readable = F.col("readable")
     grains = parsed.select(
         "snapshot_id",
         "panel_id",
         F.explode(
             F.array(
-                F.when(F.col("mensual")["fecha"].isNotNull(), F.lit("month")),
-                F.when(F.col("diario")["fecha"].isNotNull(), F.lit("day")),
+                F.when(readable & F.col("mensual")["fecha"].isNotNull(), F.lit("month")),
+                F.when(readable & F.col("diario")["fecha"].isNotNull(), F.lit("day")),
             )
         ).alias("grain"),
     ).where(F.col("grain").isNotNull())
