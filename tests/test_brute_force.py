@@ -275,3 +275,50 @@ def test_fx_bands_and_real_fx_daily(spark, data_dir):
         for key, row in got.items():
             for k, v in exp[key].items():
                 assert close(row[k], v), (feed, key, k)
+
+
+def test_page_assembly_status(spark, data_dir):
+    from tablero.plans import series
+
+    path = os.path.join(data_dir, "sf0.1")
+    pages = rows(path, "series_pages")
+    by_series = defaultdict(list)
+    for p in pages:
+        by_series[(p["panel_id"], p["series_id"])].append(p)
+    exp = {}
+    for key, ps in by_series.items():
+        failed = sum(1 for p in ps if p["status"] != 200)
+        used_pages = used_records = 0
+        stop, offset = None, 0
+        while stop is None:
+            here = [p for p in ps if p["offset"] == offset]
+            usable = []
+            for p in here:
+                doc = load(p["body"], dict) if p["status"] == 200 else None
+                if doc is not None and isinstance(doc.get("results"), list):
+                    usable.append((p["fetched_at"], p))
+            if not here:
+                stop = "missing"
+            elif not usable:
+                stop = "failed"
+            else:
+                doc = json.loads(max(usable, key=lambda x: x[0])[1]["body"])
+                first = doc["results"][0] if doc["results"] else {}
+                n = len(first.get("detalle") or [])
+                if n == 0:
+                    stop = "empty"
+                else:
+                    take = min(n, 15000 - used_records)
+                    used_pages += 1
+                    used_records += take
+                    if n < 3000:
+                        stop = "short"
+                    elif used_records >= 15000:
+                        stop = "cap"
+                    offset += 3000
+        exp[key] = (used_pages, used_records, stop, failed)
+    got = {
+        (r["panel_id"], r["series_id"]): (r["pages_used"], r["records_used"], r["stop"], r["failed_rows"])
+        for r in series.page_assembly_status(spark, path).collect()
+    }
+    assert got == exp
