@@ -322,3 +322,32 @@ def test_page_assembly_status(spark, data_dir):
         for r in series.page_assembly_status(spark, path).collect()
     }
     assert got == exp
+
+
+def test_policy_rate_monthly(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.1")
+    daily = {}
+    for d in rows(path, "feed_payloads"):
+        if d["feed"] != "policy_rate" or not healthy(d):
+            continue
+        per_date = defaultdict(list)
+        for i, r in enumerate(json.loads(d["body"])["refRates"]):
+            f = iso(r.get("effectiveDate")) if isinstance(r, dict) else None
+            if f is not None:
+                per_date[f].append(number(r.get("percentRate")))
+        for f, vs in per_date.items():
+            nonnull = [v for v in vs if v is not None]
+            rank = (d["fetched_at"], d["payload_id"])
+            k = (d["panel_id"], f)
+            if k not in daily or rank > daily[k][0]:
+                daily[k] = (rank, nonnull[-1] if nonnull else None)
+    months = defaultdict(list)
+    for (p, f), (_, v) in daily.items():
+        months[(p, f.strftime("%Y-%m"))].append((f, v))
+    exp = {}
+    for k, vals in months.items():
+        nonnull = sorted((f, v) for f, v in vals if v is not None)
+        exp[k] = nonnull[-1][1] if nonnull else None
+    got = {(r["panel_id"], r["month"]): r["tasa_fed"] for r in feeds.policy_rate_monthly(spark, path).collect()}
+    assert set(got) == set(exp)
+    assert all(close(v, exp[k]) for k, v in got.items())
