@@ -351,3 +351,52 @@ def test_policy_rate_monthly(spark, data_dir):
     got = {(r["panel_id"], r["month"]): r["tasa_fed"] for r in feeds.policy_rate_monthly(spark, path).collect()}
     assert set(got) == set(exp)
     assert all(close(v, exp[k]) for k, v in got.items())
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def test_price_level_monthly(spark, data_dir):
+    from tablero.plans import prices
+
+    path = os.path.join(data_dir, "sf0.1")
+    stored = {}
+    newest = {}
+    for s in rows(path, "snapshots"):
+        doc = load(s["body"], dict)
+        if doc is None:
+            continue
+        k = (s["written_at"], s["snapshot_id"])
+        if s["panel_id"] not in newest or k > newest[s["panel_id"]][0]:
+            newest[s["panel_id"]] = (k, doc)
+    for panel, (_, doc) in newest.items():
+        g = doc.get("mensual") or {}
+        fechas, vals = g.get("fecha") or [], g.get("us_cpi") or []
+        for t, v in zip(fechas, vals):
+            d = iso(t + "-01") if isinstance(t, str) and re.match(r"^\d{4}-\d{2}$", t) else iso(t)
+            if d is not None and v is not None and not (isinstance(v, float) and math.isnan(v)):
+                stored[(panel, d.strftime("%Y-%m"))] = float(v)
+    workbook = {}
+    for panel, f in choose(rows(path, "workbooks"), "price_level").items():
+        cells = sheet(f["content"])
+        if cells is None:
+            continue
+        header = {c: t for r, c, t, n in cells if r == 12 and t is not None}
+        if "Year" not in header.values() or "Jan" not in header.values():
+            continue
+        year_col = min(c for c, t in header.items() if t == "Year")
+        grid = defaultdict(dict)
+        for r, c, t, n in cells:
+            if r > 12:
+                grid[r][c] = (t, n)
+        for r in sorted(grid):
+            y = cell_num(*grid[r][year_col]) if year_col in grid[r] else None
+            if y is None:
+                continue
+            for c, name in header.items():
+                if name in MONTHS and c in grid[r] and grid[r][c][1] is not None:
+                    workbook[(panel, f"{int(y):04d}-{MONTHS.index(name) + 1:02d}")] = grid[r][c][1]
+    exp = {**stored, **workbook}
+    got = {(r["panel_id"], r["month"]): r["us_cpi"] for r in prices.price_level_monthly(spark, path).collect()}
+    assert set(got) == set(exp)
+    assert all(close(v, exp[k]) for k, v in got.items())
