@@ -57,12 +57,25 @@ def _quarantine_columns(source_table, panel_id, ref_id, series_id, offset, fetch
     ]
 
 
+def select_where(df: DataFrame, condition, columns) -> DataFrame:
+    """``df.where(condition).select(columns)`` for conditions that read a parse.
+
+    A plain filter would be pushed below the projection that parses each body
+    and parse it a second time; selecting through a one-element explode keeps
+    the parse in one projection.
+    """
+    picked = df.select(F.explode(F.array(F.when(condition, F.struct(*columns)))).alias("_row"))
+    return picked.where(F.col("_row").isNotNull()).select("_row.*")
+
+
 def quarantine_of(t: Landing) -> DataFrame:
     """Every landed row that fails validation, with a reason."""
     null = F.lit(None)
     pages = t.series_pages.withColumn("_p", parse_page_body(F.col("body")))
-    bad_pages = pages.where(~page_is_usable(F.col("status"), F.col("_p"))).select(
-        *_quarantine_columns(
+    bad_pages = select_where(
+        pages,
+        ~page_is_usable(F.col("status"), F.col("_p")),
+        _quarantine_columns(
             "series_pages",
             F.col("panel_id"),
             null,
@@ -71,10 +84,12 @@ def quarantine_of(t: Landing) -> DataFrame:
             F.col("fetched_at"),
             F.when(F.coalesce(F.col("status") != 200, F.lit(True)), F.concat(F.lit("status "), F.coalesce(F.col("status").cast("string"), F.lit("missing"))))
             .otherwise(F.lit("body is not an object with a results list")),
-        )
+        ),
     )
-    bad_deliveries = delivery_health(t.feed_payloads).where(~F.col("_healthy")).select(
-        *_quarantine_columns(
+    bad_deliveries = select_where(
+        delivery_health(t.feed_payloads),
+        ~F.col("_healthy"),
+        _quarantine_columns(
             "feed_payloads",
             F.col("panel_id"),
             F.col("payload_id"),
@@ -83,15 +98,17 @@ def quarantine_of(t: Landing) -> DataFrame:
             F.col("fetched_at"),
             F.when(F.coalesce(F.col("status") != 200, F.lit(True)), F.concat(F.lit("status "), F.coalesce(F.col("status").cast("string"), F.lit("missing"))))
             .otherwise(F.concat(F.lit("body does not match the "), F.col("source"), F.lit(" "), F.col("feed"), F.lit(" shape"))),
-        )
+        ),
     )
     status = status_of(decode_workbooks(t.workbooks))
     bad_workbooks = status.where(~F.col("readable")).select(
         *_quarantine_columns("workbooks", F.col("panel_id"), F.col("file_id"), null, null, null, F.col("reason"))
     )
     snaps = parsed_snapshots(t.snapshots)
-    bad_snaps = snaps.where(~F.col("readable")).select(
-        *_quarantine_columns("snapshots", F.col("panel_id"), F.col("snapshot_id"), null, null, null, F.lit("body is not a JSON object"))
+    bad_snaps = select_where(
+        snaps,
+        ~F.col("readable"),
+        _quarantine_columns("snapshots", F.col("panel_id"), F.col("snapshot_id"), null, null, null, F.lit("body is not a JSON object")),
     )
     return bad_pages.unionByName(bad_deliveries).unionByName(bad_workbooks).unionByName(bad_snaps).dropDuplicates(
         ["source_table", "panel_id", "ref_id", "series_id", "offset", "fetched_at"]
