@@ -129,8 +129,9 @@ def date_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct date text of every JSON feed, parsed with its feed's format."""
     t = Landing(spark, root)
     pages = t.series_pages.where(F.col("status") == 200).withColumn("_p", parse_page_body(F.col("body")))
-    page_texts = pages.where(page_is_usable(F.col("status"), F.col("_p"))).select(
-        F.explode(F.get(F.col("_p.results"), 0)["detalle"]).alias("_d")
+    usable = page_is_usable(F.col("status"), F.col("_p"))
+    page_texts = pages.select(
+        F.explode(F.when(usable, F.get(F.col("_p.results"), 0)["detalle"])).alias("_d")
     ).select(F.col("_d.fecha").alias("text"))
     primary = t.feed_payloads.where(F.col("source") == "primary")
     quote_texts = decode_records(primary.where(F.col("feed") != "policy_rate"), ["feed"]).select(F.col("fecha_text").alias("text"))
