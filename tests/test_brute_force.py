@@ -400,3 +400,45 @@ def test_price_level_monthly(spark, data_dir):
     got = {(r["panel_id"], r["month"]): r["us_cpi"] for r in prices.price_level_monthly(spark, path).collect()}
     assert set(got) == set(exp)
     assert all(close(v, exp[k]) for k, v in got.items())
+
+
+def test_snapshot_history_fold(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.1")
+    versions = []
+    for s in rows(path, "snapshots"):
+        doc = load(s["body"], dict)
+        if doc is not None:
+            versions.append(((s["written_at"], s["snapshot_id"]), s["panel_id"], doc))
+    folded = {}
+    for (when, sid), panel, doc in sorted(versions, key=lambda v: v[0]):
+        cells = {}
+        for src, grain in (("mensual", "month"), ("diario", "day")):
+            g = doc.get(src) or {}
+            fechas = g.get("fecha")
+            if fechas is None:
+                continue
+            for m, vals in g.items():
+                if m == "fecha":
+                    continue
+                for i, v in enumerate(vals):
+                    t = fechas[i] if i < len(fechas) else None
+                    if grain == "month":
+                        d = iso(t + "-01") if isinstance(t, str) and re.match(r"^\d{4}-\d{2}$", t) else iso(t)
+                        key = d.strftime("%Y-%m") if d else None
+                    else:
+                        d = iso(t)
+                        key = d.isoformat() if d else None
+                    if key is not None:
+                        cells[(panel, grain, key, m)] = None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+        for k, v in cells.items():
+            if v is not None or k not in folded or folded[k][0] is None:
+                if v is not None or k not in folded:
+                    folded[k] = (v, sid)
+                elif folded[k][0] is None:
+                    folded[k] = (None, sid)
+    got = {
+        (r["panel_id"], r["grain"], r["period"], r["measure"]): (r["value"], r["version"])
+        for r in state.snapshot_history_fold(spark, path).collect()
+    }
+    assert set(got) == set(folded)
+    assert all(close(v[0], folded[k][0]) and v[1] == folded[k][1] for k, v in got.items())
