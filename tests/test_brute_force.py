@@ -442,3 +442,75 @@ def test_snapshot_history_fold(spark, data_dir):
     }
     assert set(got) == set(folded)
     assert all(close(v[0], folded[k][0]) and v[1] == folded[k][1] for k, v in got.items())
+
+
+def assembled(pages):
+    """Plain-Python page assembly: ``{(panel, series): [(ord, fecha, value), ...]}``."""
+    by_series = defaultdict(list)
+    for p in pages:
+        by_series[(p["panel_id"], p["series_id"])].append(p)
+    out = {}
+    for key, ps in by_series.items():
+        recs, offset = [], 0
+        while True:
+            usable = [
+                p for p in ps
+                if p["offset"] == offset and p["status"] == 200
+                and isinstance((load(p["body"], dict) or {}).get("results"), list)
+            ]
+            if not usable:
+                break
+            doc = json.loads(max(usable, key=lambda p: p["fetched_at"])["body"])
+            detalle = (doc["results"][0] if doc["results"] else {}).get("detalle") or []
+            if not detalle:
+                break
+            for i, r in enumerate(detalle[: 15000 - len(recs)]):
+                recs.append((offset + i, iso(r.get("fecha")), number(r.get("valor"))))
+            if len(detalle) < 3000 or len(recs) >= 15000:
+                break
+            offset += 3000
+        if recs:
+            out[key] = recs
+    return out
+
+
+def test_record_defects_and_wholesale_close(spark, data_dir):
+    from tablero.plans import series
+
+    path = os.path.join(data_dir, "sf0.1")
+    recs = assembled(rows(path, "series_pages"))
+    exp = {}
+    for key, rs in recs.items():
+        dates = defaultdict(int)
+        for _, f, _ in rs:
+            if f is not None:
+                dates[f] += 1
+        valid = [f for _, f, _ in rs if f is not None]
+        exp[key] = (
+            len(rs),
+            sum(1 for _, f, _ in rs if f is None),
+            sum(1 for _, _, v in rs if v is None),
+            sum(1 for n in dates.values() if n > 1),
+            min(valid) if valid else None,
+            max(valid) if valid else None,
+        )
+    got = {
+        (r["panel_id"], r["series_id"]): (r["records"], r["bad_dates"], r["null_values"], r["repeated_dates"], r["first_date"], r["last_date"])
+        for r in series.series_record_defects(spark, path).collect()
+    }
+    assert got == exp
+
+    close_exp = {}
+    for (panel, sid), rs in recs.items():
+        if sid != 7005:
+            continue
+        per_day = defaultdict(list)
+        for o, f, v in rs:
+            if f is not None:
+                per_day[f].append((o, v))
+        for f, vs in per_day.items():
+            nonnull = sorted((o, v) for o, v in vs if v is not None)
+            close_exp[(panel, f)] = (nonnull[-1][1] if nonnull else None, len(vs))
+    got = {(r["panel_id"], r["fecha"]): (r["value"], r["records"]) for r in series.wholesale_fx_daily(spark, path).collect()}
+    assert got.keys() == close_exp.keys()
+    assert all(close(v[0], close_exp[k][0]) and v[1] == close_exp[k][1] for k, v in got.items())
