@@ -514,3 +514,47 @@ def test_record_defects_and_wholesale_close(spark, data_dir):
     got = {(r["panel_id"], r["fecha"]): (r["value"], r["records"]) for r in series.wholesale_fx_daily(spark, path).collect()}
     assert got.keys() == close_exp.keys()
     assert all(close(v[0], close_exp[k][0]) and v[1] == close_exp[k][1] for k, v in got.items())
+
+
+def test_catalog_daily_and_coverage(spark, data_dir):
+    from tablero.plans import series
+
+    path = os.path.join(data_dir, "sf0.1")
+    recs = assembled(rows(path, "series_pages"))
+    catalog = rows(path, "series_catalog")
+    day_names = {c["series_id"]: c["series"] for c in catalog if c["grain"] == "day"}
+    month_names = {c["series_id"]: c["series"] for c in catalog if c["grain"] == "month"}
+    exp = {}
+    for (panel, sid), rs in recs.items():
+        if sid not in day_names:
+            continue
+        per_day = defaultdict(list)
+        for o, f, v in rs:
+            if f is not None:
+                per_day[f].append((o, v))
+        for f, vs in per_day.items():
+            nonnull = sorted((o, v) for o, v in vs if v is not None)
+            exp[(panel, day_names[sid], f)] = nonnull[-1][1] if nonnull else None
+    got = {(r["panel_id"], r["series"], r["fecha"]): r["value"] for r in series.catalog_series_daily(spark, path).collect()}
+    assert got.keys() == exp.keys()
+    assert all(close(v, exp[k]) for k, v in got.items())
+
+    months = defaultdict(dict)
+    for (panel, sid), rs in recs.items():
+        if sid not in month_names:
+            continue
+        per_month = defaultdict(list)
+        for o, f, v in rs:
+            if f is not None:
+                per_month[f.strftime("%Y-%m")].append((f, o, v))
+        for m, vs in per_month.items():
+            nonnull = sorted((f, o, v) for f, o, v in vs if v is not None)
+            months[(panel, month_names[sid])][m] = nonnull[-1][2] if nonnull else None
+    panels = {p["panel_id"] for p in rows(path, "series_pages")}
+    cov = {}
+    for panel in panels:
+        for name in set(month_names.values()):
+            have = sorted(m for m, v in months.get((panel, name), {}).items() if v is not None)
+            cov[(panel, name)] = (have[0] if have else None, have[-1] if have else None, len(have))
+    got = {(r["panel_id"], r["series"]): (r["first_month"], r["last_month"], r["months"]) for r in series.catalog_coverage(spark, path).collect()}
+    assert got == cov
