@@ -558,3 +558,40 @@ def test_catalog_daily_and_coverage(spark, data_dir):
             cov[(panel, name)] = (have[0] if have else None, have[-1] if have else None, len(have))
     got = {(r["panel_id"], r["series"]): (r["first_month"], r["last_month"], r["months"]) for r in series.catalog_coverage(spark, path).collect()}
     assert got == cov
+
+
+def test_conflicts_and_fallback_texts(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.1")
+    payloads = rows(path, "feed_payloads")
+    conflicts = {}
+    texts = defaultdict(int)
+    for d in payloads:
+        if d["status"] != 200 or d["feed"] == "policy_rate":
+            continue
+        doc = load(d["body"], list)
+        if doc is None:
+            continue
+        if d["source"] == "primary" and all(isinstance(r, dict) for r in doc):
+            field = "valor" if d["feed"] == "country_risk" else "venta"
+            per_date = defaultdict(list)
+            for r in doc:
+                f = iso(r.get("fecha"))
+                if f is not None:
+                    per_date[f].append(number(r.get(field)))
+            for f, vs in per_date.items():
+                nonnull = [v for v in vs if v is not None]
+                if len(vs) >= 2 and len(set(nonnull)) >= 2:
+                    conflicts[(d["payload_id"], f)] = (len(vs), len(set(nonnull)), nonnull[-1])
+        if d["source"] == "fallback" and doc and all(isinstance(r, list) for r in doc):
+            name = "Valor" if d["feed"] == "country_risk" else "Venta"
+            if "Fecha" in doc[0] and name in doc[0]:
+                j = doc[0].index(name)
+                for r in doc[1:]:
+                    if j < len(r) and r[j] is not None:
+                        texts[r[j]] += 1
+    got = {(r["payload_id"], r["fecha"]): (r["records"], r["values"], r["kept"]) for r in feeds.conflicting_quote_dates(spark, path).collect()}
+    assert got.keys() == conflicts.keys()
+    assert all(v[:2] == conflicts[k][:2] and close(v[2], conflicts[k][2]) for k, v in got.items())
+    got = {r["text"]: (r["value"], r["uses"]) for r in feeds.fallback_value_texts(spark, path).collect()}
+    assert got.keys() == texts.keys()
+    assert all(close(v[0], locale(k)) and v[1] == texts[k] for k, v in got.items())
