@@ -31,29 +31,31 @@ def daily_sources(t: Landing) -> DataFrame:
 
 
 def stored_daily(state: DataFrame) -> DataFrame:
-    return state.where((F.col("grain") == "day") & F.col("measure").isin(*DAILY_COLUMNS)).select(
+    return state.where(F.col("grain") == "day").select(
         "panel_id", F.to_date("period").alias("fecha"), "measure", "value"
     )
 
 
+def merged_daily(t: Landing) -> DataFrame:
+    """``panel_id, fecha, measure, value`` over all dates and measures: new values unless NULL, else stored."""
+    none = F.lit(None).cast("double")
+    new = daily_sources(t).select("panel_id", "fecha", "measure", F.col("value").alias("_new"), none.alias("_old"))
+    old = stored_daily(state_rows(t.snapshots)).select(
+        "panel_id", "fecha", "measure", none.alias("_new"), F.col("value").alias("_old")
+    )
+    return new.unionByName(old).groupBy("panel_id", "fecha", "measure").agg(
+        F.coalesce(F.max("_new"), F.max("_old")).alias("value")
+    )
+
+
 def daily_panel_of(t: Landing, fill: bool = False) -> DataFrame:
     """Wide daily panel: new values unless NULL, else stored; newest 1000 dates.
 
     With ``fill=True`` each column also carries its last value forward.
     """
-    new = daily_sources(t)
-    old = stored_daily(state_rows(t.snapshots))
-    both = new.select("panel_id", "fecha", "measure", F.col("value").alias("_new"), F.lit(None).cast("double").alias("_old")).unionByName(
-        old.select("panel_id", "fecha", "measure", F.lit(None).cast("double").alias("_new"), F.col("value").alias("_old"))
-    )
-    wide = both.groupBy("panel_id", "fecha").agg(
-        *[
-            F.coalesce(
-                F.max(F.when(F.col("measure") == c, F.col("_new"))),
-                F.max(F.when(F.col("measure") == c, F.col("_old"))),
-            ).alias(c)
-            for c in DAILY_COLUMNS
-        ]
+    cells = merged_daily(t).where(F.col("measure").isin(*DAILY_COLUMNS))
+    wide = cells.groupBy("panel_id", "fecha").agg(
+        *[F.max(F.when(F.col("measure") == c, F.col("value"))).alias(c) for c in DAILY_COLUMNS]
     )
     if fill:
         wide = forward_fill(wide, ["panel_id"], "fecha", DAILY_COLUMNS)
@@ -65,6 +67,14 @@ def daily_panel(spark: SparkSession, root: str) -> DataFrame:
     return daily_panel_of(Landing(spark, root))
 
 
+def daily_panel_filled(spark: SparkSession, root: str) -> DataFrame:
+    """The daily panel with each column's last known value carried over later empty days.
+
+    Values carry forward over all dates, before the newest 1000 are kept.
+    """
+    return daily_panel_of(Landing(spark, root), fill=True)
+
+
 def write_daily_panel(panel: DataFrame, path: str) -> None:
     """Write the daily panel clustered by panel and sorted by date within each file."""
     (

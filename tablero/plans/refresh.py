@@ -7,8 +7,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.plans.daily import daily_panel_of
-from tablero.plans.monthly import monthly_panel_of
+from tablero.operators.align import complete_grid
+from tablero.plans.daily import daily_panel_of, merged_daily
+from tablero.plans.monthly import is_derived, merged_monthly, monthly_panel_of
 from tablero.tables import Landing
 
 
@@ -51,16 +52,49 @@ def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     return export_documents(monthly_panel_of(spark, root), daily_panel_of(t))
 
 
+def _observation_lists(cells: DataFrame, period: str, alias: str) -> DataFrame:
+    """``panel_id`` and one JSON object of its aligned lists, from ``panel_id, period, measure, value``."""
+    grid = complete_grid(cells, ["panel_id"], period, "measure", ["value"])
+    lists = grid.groupBy("panel_id", "measure").agg(
+        F.array_sort(F.collect_list(F.struct(F.col(period).cast("string").alias("period"), "value"))).alias("rows")
+    )
+    name = F.regexp_extract(F.to_json(F.array("measure")), r"^\[(.*)\]$", 1)
+    columns = lists.select(
+        "panel_id",
+        F.to_json("rows.period").alias("periods"),
+        F.concat(name, F.lit(": "), F.to_json("rows.value")).alias("column"),
+    )
+    dates = F.concat(F.lit('"fecha": '), F.min("periods"))
+    return columns.groupBy("panel_id").agg(
+        F.concat(F.lit("{"), F.concat_ws(", ", dates, F.array_sort(F.collect_list("column"))), F.lit("}")).alias(alias)
+    )
+
+
+def state_documents(monthly: DataFrame, daily: DataFrame) -> DataFrame:
+    """``panel_id, body``: all observations of a panel, as a snapshot document that later runs read back.
+
+    ``monthly`` has ``panel_id, month, measure, value`` and ``daily`` has ``fecha`` in place
+    of ``month``.  Values are stored as given, whatever their age.
+    """
+    m, d = _observation_lists(monthly, "month", "_m"), _observation_lists(daily, "fecha", "_d")
+    body = F.concat(
+        F.lit('{"mensual": '), F.coalesce("_m", F.lit("{}")), F.lit(', "diario": '), F.coalesce("_d", F.lit("{}")), F.lit("}")
+    )
+    return m.join(d, "panel_id", "full").select("panel_id", body.alias("body"))
+
+
 def panel_refresh(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """Rebuild both panels of every panel from state plus landed data, as new snapshot rows.
+    """The next state of every panel: stored observations merged with newly landed data.
 
     Returns ``snapshot_id, panel_id, written_at, body`` ready to be appended to
-    the snapshots table (see :func:`store_snapshots`).  Deflated columns are
-    stored beside their ``_corriente`` nominal copies, which the next refresh
-    reads back, so refreshing twice gives the same panels as refreshing once.
+    the snapshots table (see :func:`store_snapshots`).  The state holds nominal values
+    as observed, for all dates and all measures that it ever had.  Filling, deflation and
+    the limits on a panel's length belong to the published panels, which every run
+    derives anew, so a refresh without new data changes nothing.
     """
     run = int(time.time() * 1000) if run_id is None else run_id
-    docs = snapshot_export(spark, root)
+    observed = merged_monthly(spark, root).where(~is_derived(F.col("measure")))
+    docs = state_documents(observed.select("panel_id", "month", "measure", "value"), merged_daily(Landing(spark, root)))
     return docs.select(
         F.abs(F.xxhash64(F.lit(run), "panel_id")).alias("snapshot_id"),
         "panel_id",
