@@ -1,21 +1,8 @@
-"""Join helpers."""
+"""Cutting the lineage of shared inputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DIMENSION_MAX_ROWS = 100_000
-
-
-def small_dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension table only after checking that it is small.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is returned
-    unhinted and joins by shuffle (AQE may still broadcast it at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

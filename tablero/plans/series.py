@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions import month_key, order_key
-from tablero.operators.joins import small_dimension
 from tablero.operators.resample import last_non_null
-from tablero.sources.pages import assemble_pages, page_status, typed_records
+from tablero.sources.pages import assemble_pages, monthly_page_values, page_status, typed_records
 from tablero.tables import Landing
 
 # Series id of the intraday wholesale exchange rate, the heaviest series.
@@ -20,16 +19,12 @@ def catalog_for_grain(catalog: DataFrame, grain: str) -> DataFrame:
     return catalog.where(F.col("grain") == grain).select("series_id", "series", "deflator")
 
 
-def catalog_names(catalog: DataFrame, grain: str, max_rows: int = 10_000) -> list[str]:
+def catalog_names(catalog: DataFrame, grain: str) -> list[str]:
     """Names of the series catalogued at ``grain``, sorted.
 
-    The catalogue is a fixed dimension table; its names shape output columns, so
-    they are read at planning time after a size check.
+    They name output columns, so they are read while the plan is built.
     """
-    names = catalog_for_grain(catalog, grain).select("series").limit(max_rows + 1).collect()
-    if len(names) > max_rows:
-        raise ValueError(f"series catalogue exceeds {max_rows} rows at grain {grain}")
-    return sorted(r["series"] for r in names)
+    return sorted(r["series"] for r in catalog_for_grain(catalog, grain).select("series").distinct().collect())
 
 
 def series_records(pages: DataFrame) -> DataFrame:
@@ -39,7 +34,7 @@ def series_records(pages: DataFrame) -> DataFrame:
 
 def catalogued_records(pages: DataFrame, catalog: DataFrame, grain: str) -> DataFrame:
     """Records of the series catalogued at ``grain``, named, with a valid date."""
-    dim = small_dimension(catalog_for_grain(catalog, grain).select("series_id", "series"))
+    dim = catalog_for_grain(catalog, grain).select("series_id", "series")
     # Join before assembly so that pages of other series are never parsed.
     kept = pages.join(dim, "series_id", "left_semi")
     return (
@@ -51,10 +46,10 @@ def catalogued_records(pages: DataFrame, catalog: DataFrame, grain: str) -> Data
 
 def monthly_series(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """``panel_id, series, month, value``: the non-null value with the latest date."""
-    recs = catalogued_records(pages, catalog, "month")
-    return recs.groupBy("panel_id", "series", month_key("fecha").alias("month")).agg(
-        last_non_null("value", order_key("fecha", "ord")).alias("value")
-    )
+    dim = catalog_for_grain(catalog, "month").select("series_id", "series")
+    # Join before decoding so that pages of other series are never parsed.
+    values = monthly_page_values(pages.join(dim, "series_id", "left_semi"))
+    return values.join(dim, "series_id").select("panel_id", "series", "month", "value")
 
 
 def daily_series(pages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -150,7 +145,7 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
 def uncatalogued_series(spark: SparkSession, root: str) -> DataFrame:
     """Series ids landing without any catalogue row, with how widely they occur."""
     t = Landing(spark, root)
-    known = small_dimension(t.series_catalog.select("series_id").distinct())
+    known = t.series_catalog.select("series_id").distinct()
     return (
         t.series_pages.join(known, "series_id", "left_anti")
         .groupBy("series_id")

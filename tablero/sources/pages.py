@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablero.functions import parse_iso_date, parse_number
+from tablero.functions import month_key, order_key, parse_iso_date, parse_number
 
 PAGE_SIZE = 3000
 MAX_RECORDS = 15000
@@ -39,9 +39,9 @@ def parse_page_body(body: Column) -> Column:
 
 
 def page_is_usable(status: Column, parsed: Column) -> Column:
-    """Status 200 and a body that is a JSON object holding a ``results`` list."""
+    """Status 200 and a body that is a JSON object holding a ``results`` list; never null."""
     return (
-        (status == 200)
+        F.coalesce(status == 200, F.lit(False))
         & parsed.isNotNull()
         & parsed["_corrupt"].isNull()
         & parsed["results"].isNotNull()
@@ -54,6 +54,97 @@ def page_records(parsed: Column) -> Column:
     return F.coalesce(first["detalle"], F.array().cast("array<struct<fecha:string,valor:string>>"))
 
 
+def _parsed_pages(pages: DataFrame, keys: list[str], page_size: int, max_records: int) -> DataFrame:
+    """Pages that could be used, each body parsed once: ``keys, offset, fetched_at, _h, _usable, records``."""
+    return (
+        pages.where(
+            (F.col("status") == 200)
+            & (F.col("offset") >= 0)
+            & (F.col("offset") < max_records)
+            & (F.col("offset") % page_size == 0)
+        )
+        .select(*keys, "offset", "fetched_at", "status", F.xxhash64("body").alias("_h"), parse_page_body(F.col("body")).alias("_p"))
+        .select(
+            *keys,
+            "offset",
+            "fetched_at",
+            "_h",
+            page_is_usable(F.col("status"), F.col("_p")).alias("_usable"),
+            page_records(F.col("_p")).alias("records"),
+        )
+    )
+
+
+def _used_prefix(pages: Column, page_size: int, max_records: int) -> Column:
+    """How far a series' pages, an array of ``offset, n``, are used: the next offset and the records up to it."""
+    start = F.struct(F.lit(0).cast("long").alias("next"), F.lit(0).cast("long").alias("records"), F.lit(True).alias("open"))
+
+    def step(state: Column, page: Column) -> Column:
+        used = state["open"] & (page["offset"] == state["next"]) & (page["n"] > 0) & (state["records"] < max_records)
+        return F.when(
+            used,
+            F.struct(
+                (state["next"] + page_size).alias("next"),
+                (state["records"] + page["n"]).alias("records"),
+                (page["n"] >= page_size).alias("open"),
+            ),
+        ).otherwise(F.struct(state["next"].alias("next"), state["records"].alias("records"), F.lit(False).alias("open")))
+
+    return F.aggregate(F.array_sort(pages), start, step)
+
+
+def monthly_page_values(
+    pages: DataFrame,
+    keys: Sequence[str] = PAGE_KEYS,
+    page_size: int = PAGE_SIZE,
+    max_records: int = MAX_RECORDS,
+) -> DataFrame:
+    """``keys, month, value``: per month the non-null value with the latest date in the assembled records.
+
+    The same as reducing :func:`assemble_pages` by month, but each page is reduced to its
+    months inside the scan task, and only those few rows are shuffled.  A page that the
+    cap cuts short, which takes one with more than ``page_size`` records, is read again.
+    """
+    keys = list(keys)
+    version = [*keys, "offset", "fetched_at", "_h"]
+    parsed = _parsed_pages(pages, keys, page_size, max_records)
+
+    def by_month(records: DataFrame, group: list[str]) -> DataFrame:
+        fecha = parse_iso_date("_rec.fecha")
+        typed = records.withColumns(
+            {"month": month_key(fecha), "value": parse_number("_rec.valor"), "_at": order_key(fecha, F.col("offset") + F.col("_pos"))}
+        )
+        known = F.when(F.col("value").isNotNull(), F.col("_at"))
+        return typed.groupBy(*group, "month").agg(F.max_by("value", known).alias("value"), F.max(known).alias("_at"))
+
+    # One more, empty record keeps a row for pages without any.
+    listed = F.when(F.col("_usable"), F.array_append("records", F.lit(None)))
+    exploded = parsed.select(*version, F.size("records").cast("long").alias("n"), F.posexplode(listed).alias("_pos", "_rec"))
+    reduced = by_month(exploded, [*version, "n"])
+
+    newest = F.max(F.struct("fetched_at", "_h")).over(Window.partitionBy(*keys, "offset"))
+    current = reduced.withColumn("_newest", newest).where(F.struct("fetched_at", "_h") == F.col("_newest"))
+    landed = F.collect_set(F.struct("offset", "n")).over(Window.partitionBy(*keys))
+    used = (
+        current.withColumn("_prefix", _used_prefix(landed, page_size, max_records))
+        .where(F.col("offset") < F.col("_prefix.next"))
+        .withColumn(
+            "_take",
+            F.when(F.col("offset") == F.col("_prefix.next") - page_size, F.col("n") - (F.col("_prefix.records") - max_records)),
+        )
+        .withColumn("_cut", F.coalesce(F.col("_take") < F.col("n"), F.lit(False)))
+    )
+    cut = used.where("_cut").select(*version, "_take").distinct()
+    again = (
+        parsed.join(cut, version)
+        .select(*version, "_take", F.posexplode("records").alias("_pos", "_rec"))
+        .where(F.col("_pos") < F.col("_take"))
+    )
+    values = used.where(~F.col("_cut")).select(*keys, "month", "value", "_at")
+    values = values.unionByName(by_month(again, keys)).where(F.col("month").isNotNull())
+    return values.groupBy(*keys, "month").agg(F.max_by("value", "_at").alias("value"))
+
+
 def assemble_pages(
     pages: DataFrame,
     keys: Sequence[str] = PAGE_KEYS,
@@ -74,23 +165,7 @@ def assemble_pages(
     # with a grouped max_by: partial aggregation collapses retries and exact
     # copies inside each task, so even a group of copies holding a large share
     # of the table never reaches one reducer whole.
-    parsed = (
-        pages.where(
-            (F.col("status") == 200)
-            & (F.col("offset") >= 0)
-            & (F.col("offset") < max_records)
-            & (F.col("offset") % page_size == 0)
-        )
-        .select(*keys, "offset", "fetched_at", "status", F.xxhash64("body").alias("_h"), parse_page_body(F.col("body")).alias("_p"))
-        .select(
-            *keys,
-            "offset",
-            "fetched_at",
-            "_h",
-            page_is_usable(F.col("status"), F.col("_p")).alias("_usable"),
-            page_records(F.col("_p")).alias("records"),
-        )
-    )
+    parsed = _parsed_pages(pages, keys, page_size, max_records)
     latest_usable = F.when(F.col("_usable"), F.struct("fetched_at", "_h"))
     candidates = (
         parsed.groupBy(*keys, "offset")
