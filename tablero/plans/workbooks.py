@@ -97,16 +97,13 @@ def header_cells(cells: DataFrame) -> DataFrame:
     ).withColumn("label", normalize_label("header"))
 
 
-def header_rule_expression(rules: DataFrame, feed: Column, label: Column, max_rules: int = 10_000) -> Column:
+def header_rule_expression(rules: DataFrame, feed: Column, label: Column) -> Column:
     """The ordered header rules as one expression: the lowest matching ``rule_no`` wins.
 
-    ``header_rules`` is a fixed dimension table; it is read at planning time
-    (after a size check) and compiled into a CASE chain that every executor
-    evaluates inside generated code, with no join.
+    ``header_rules`` is a short, hand-kept table.  It is read at planning time and
+    compiled into one CASE chain, so files and cells need no join for it.
     """
-    rows = rules.orderBy("rule_no").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"header_rules exceeds {max_rules} rows")
+    rows = rules.orderBy("rule_no").collect()
     expr = None
     for r in rows:
         hit = label == F.lit(r["pattern"]) if r["match"] == "equals" else F.instr(label, F.lit(r["pattern"])) > 0
@@ -207,19 +204,15 @@ def price_matrix_rows(files: DataFrame) -> DataFrame:
 
     A file counts only if its header row holds cells exactly ``Year`` and ``Jan``.
     """
-    cells = cells_of(decode_workbooks(files))
-    names = cells.where(
-        (F.col("row") == HEADER_ROW[PRICE_LEVEL]) & F.col("text").isin("Year", *MONTH_HEADERS)
-    ).select("file_id", "col", F.col("text").alias("name"))
-    valid = (
-        names.groupBy("file_id")
-        .agg(F.collect_set("name").alias("_n"))
-        .where(F.array_contains("_n", "Year") & F.array_contains("_n", "Jan"))
-        .select("file_id")
-    )
+    # Cells are decoded once and clustered by file; header names travel down their columns.
+    cells = cells_of(decode_workbooks(files)).repartition("file_id")
+    is_name = (F.col("row") == HEADER_ROW[PRICE_LEVEL]) & F.col("text").isin("Year", *MONTH_HEADERS)
+    name = F.when(is_name, F.col("text"))
     named = (
-        cells.where(F.col("row") > HEADER_ROW[PRICE_LEVEL])
-        .join(names.join(valid, "file_id", "left_semi"), ["file_id", "col"])
+        cells.withColumn("_names", F.collect_set(name).over(Window.partitionBy("file_id")))
+        .withColumn("name", F.max(name).over(Window.partitionBy("file_id", "col")))
+        .where(F.array_contains("_names", "Year") & F.array_contains("_names", "Jan"))
+        .where((F.col("row") > HEADER_ROW[PRICE_LEVEL]) & F.col("name").isNotNull())
     )
     per_row = Window.partitionBy("file_id", "row")
     year = F.max(F.when(F.col("name") == "Year", cell_number(F.col("text"), F.col("number")))).over(per_row)
@@ -260,27 +253,27 @@ def rejected_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Readable workbooks lacking a header their feed requires."""
     t = Landing(spark, root)
     decoded = decode_workbooks(t.workbooks.where(F.col("feed").isin(REAL_FX, FX_BANDS, PRICE_LEVEL)))
-    readable = status_of(decoded).where("readable").select("file_id", "panel_id", "feed")
-    cells = cells_of(decoded)
-    mapped = (
-        map_headers(header_cells(cells.where(F.col("feed") != PRICE_LEVEL)), t.header_rules)
-        .where("kept")
-        .select("file_id", F.col("target").alias("found"))
+    label = normalize_label(cell_label_text(F.col("text"), F.col("number")))
+    target = header_rule_expression(t.header_rules, F.col("feed"), label)
+    found = F.when(F.col("feed") == PRICE_LEVEL, F.col("text")).otherwise(target)
+    is_header = F.col("row") == header_row_of(F.col("feed"))
+    # One pass over the decoded cells: a file's status row and its header row tell all.
+    checked = (
+        decoded.where((F.col("row") == 0) | is_header)
+        .groupBy("file_id", "panel_id", "feed")
+        .agg(
+            F.max((F.col("row") == 0) & (F.col("number") == 1)).alias("readable"),
+            F.collect_set(F.when(is_header, found)).alias("_found"),
+        )
     )
-    price_found = cells.where(
-        (F.col("feed") == PRICE_LEVEL) & (F.col("row") == HEADER_ROW[PRICE_LEVEL])
-    ).select("file_id", F.col("text").alias("found"))
-    found = mapped.unionByName(price_found).groupBy("file_id").agg(F.collect_set("found").alias("_f"))
     required = (
         F.when(F.col("feed") == REAL_FX, F.array(*[F.lit(c) for c in REQUIRED[REAL_FX]]))
         .when(F.col("feed") == FX_BANDS, F.array(*[F.lit(c) for c in REQUIRED[FX_BANDS]]))
         .otherwise(F.array(*[F.lit(c) for c in PRICE_LEVEL_REQUIRED]))
     )
-    missing = F.array_sort(F.array_except(required, F.coalesce("_f", F.array().cast("array<string>"))))
+    missing = F.array_sort(F.array_except(required, "_found"))
     return (
-        readable.join(found, "file_id", "left")
-        .select("file_id", "panel_id", "feed", missing.alias("missing"))
-        .where(F.size("missing") > 0)
+        checked.where("readable").select("file_id", "panel_id", "feed", missing.alias("missing")).where(F.size("missing") > 0)
     )
 
 

@@ -37,6 +37,11 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
+Cell = tuple[int, int, str | None, float | None]
+# Cells that leave the decoder at a time.
+BATCH_CELLS = 50_000
+
+
 class WorkbookError(Exception):
     """The content is not a readable workbook with a first sheet."""
 
@@ -83,24 +88,29 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return posixpath.normpath(posixpath.join("xl", target))
 
 
-def read_first_sheet(content: bytes) -> list[tuple[int, int, str | None, float | None]]:
+def read_first_sheet(content: bytes) -> list[Cell]:
     """Non-empty cells of the first sheet as ``(row, col, text, number)``.
 
-    Raises :class:`WorkbookError` for content that is not a readable workbook.
+    Raises :class:`WorkbookError` for content that can't be read to its end, whatever is
+    wrong with it, so that one damaged file never stops the files beside it.
     """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        sheet_path = _first_sheet_path(z)
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
-        sheet = ET.fromstring(z.read(sheet_path))
+        return _read_cells(content)
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError, ValueError) as e:
+    except Exception as e:
         raise WorkbookError(type(e).__name__) from e
 
+
+def _read_cells(content: bytes) -> list[Cell]:
+    z = zipfile.ZipFile(io.BytesIO(content))
+    sheet_path = _first_sheet_path(z)
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+        shared = [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
+    sheet = ET.fromstring(z.read(sheet_path))
+
     cells = []
     data = sheet.find(f"{_MAIN}sheetData")
     if data is None:
@@ -142,38 +152,33 @@ def read_first_sheet(content: bytes) -> list[tuple[int, int, str | None, float |
 
 def _decode_batches(carry: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
         for batch in batches:
-            ids = batch.column("file_id").to_pylist()
-            carried = {k: batch.column(k).to_pylist() for k in carry}
-            out = {k: [] for k in ("file_id", *carry, "row", "col", "text", "number")}
-            for i, content in enumerate(batch.column("content").to_pylist()):
+            for i in range(batch.num_rows):
+                (file,) = batch.slice(i, 1).to_pylist()
                 try:
-                    cells = [(0, 0, None, 1.0)] + read_first_sheet(content)
+                    cells = [(0, 0, None, 1.0)] + read_first_sheet(file["content"])
                 except WorkbookError as e:
                     cells = [(0, 0, f"unreadable workbook: {e}", 0.0)]
-                n = len(cells)
-                out["file_id"].extend([ids[i]] * n)
-                for k in carry:
-                    out[k].extend([carried[k][i]] * n)
-                rows, cols, texts, numbers = zip(*cells)
-                out["row"].extend(rows)
-                out["col"].extend(cols)
-                out["text"].extend(texts)
-                out["number"].extend(numbers)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "file_id": pa.array(out["file_id"], pa.int64()),
-                    **{k: pa.array(out[k], pa.string()) for k in carry},
-                    "row": pa.array(out["row"], pa.int32()),
-                    "col": pa.array(out["col"], pa.int32()),
-                    "text": pa.array(out["text"], pa.string()),
-                    "number": pa.array(out["number"], pa.float64()),
-                }
-            )
+                head = (file["file_id"], *(file[k] for k in carry))
+                for start in range(0, len(cells), BATCH_CELLS):
+                    rows += [head + cell for cell in cells[start : start + BATCH_CELLS]]
+                    if len(rows) >= BATCH_CELLS:
+                        yield _cell_batch(rows, carry)
+                        rows = []
+        if rows:
+            yield _cell_batch(rows, carry)
 
     return run
 
 
+def _cell_batch(rows: list[tuple], carry: tuple[str, ...]) -> pa.RecordBatch:
+    kinds = {"file_id": pa.int64(), **dict.fromkeys(carry, pa.string())}
+    kinds |= {"row": pa.int32(), "col": pa.int32(), "text": pa.string(), "number": pa.float64()}
+    columns = zip(*rows, strict=True)
+    return pa.RecordBatch.from_pydict({k: pa.array(c, kind) for c, (k, kind) in zip(columns, kinds.items(), strict=True)})
+
+
 def decode_workbooks(files: DataFrame, carry: tuple[str, ...] = ("panel_id", "feed")) -> DataFrame:
     """Decode each file's first sheet in one pass.
 
