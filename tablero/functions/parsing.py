@@ -14,12 +14,12 @@ ColumnOrName = Column | str
 
 # A plain decimal number, optionally signed, optionally with an exponent as
 # JSON number text may carry (``1.5E20``).
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # The locale rule's final form: sign, digits, optional fraction.
-LOCALE_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-ISO_MONTH_PATTERN = r"^\d{4}-\d{2}$"
-DMY_DATE_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}$"
+LOCALE_NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_MONTH_PATTERN = r"^\d{4}-\d{2}\z"
+DMY_DATE_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}\z"
 # Day zero of spreadsheet serial dates (1900 date system).
 SPREADSHEET_EPOCH = "1899-12-30"
 

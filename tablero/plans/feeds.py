@@ -219,6 +219,50 @@ def fallback_value_texts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+def source_agreement_of(payloads: DataFrame) -> DataFrame:
+    """How daily values of the fallback source compare with the primary's, per panel and feed.
+
+    Each source is read as if the other had never delivered.  Returns ``panel_id, feed,
+    shared_dates, primary_only, fallback_only, differing, min_ratio, max_ratio`` for panels
+    and feeds with a healthy delivery of both.
+    """
+    feeds = (*QUOTE_FEEDS, RISK_FEED)
+    names = {FEED_COLUMNS[feed]: feed for feed in feeds}
+
+    def values(source: str) -> DataFrame:
+        daily = daily_feed_values(payloads.where(F.col("source") == source), feeds)
+        long = daily.select("panel_id", "fecha", *[F.col(c).alias(f) for c, f in names.items()])
+        return long.unpivot(["panel_id", "fecha"], list(names.values()), "feed", source).where(F.col(source).isNotNull())
+
+    def healthy(source: str) -> DataFrame:
+        mine = payloads.where((F.col("source") == source) & F.col("feed").isin(*feeds))
+        return source_choice(mine).where(F.col("used") != "none").select("panel_id", "feed")
+
+    p, f = F.col("primary"), F.col("fallback")
+    both = p.isNotNull() & f.isNotNull()
+    ratio_ = F.when(both & (p != 0), f / F.nullif(p, F.lit(0.0)))
+    compared = (
+        values("primary")
+        .join(values("fallback"), ["panel_id", "feed", "fecha"], "full")
+        .groupBy("panel_id", "feed")
+        .agg(
+            F.count_if(both).alias("shared_dates"),
+            F.count_if(f.isNull()).alias("primary_only"),
+            F.count_if(p.isNull()).alias("fallback_only"),
+            F.count_if(both & (F.abs(f - p) > 1e-9 * F.abs(p))).alias("differing"),
+            F.min(ratio_).alias("min_ratio"),
+            F.max(ratio_).alias("max_ratio"),
+        )
+    )
+    joined = healthy("primary").join(healthy("fallback"), ["panel_id", "feed"]).join(compared, ["panel_id", "feed"], "left")
+    return joined.fillna(0, ["shared_dates", "primary_only", "fallback_only", "differing"])
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the fallback source can stand in for the primary without breaking a series."""
+    return source_agreement_of(Landing(spark, root).feed_payloads)
+
 # Equivalent SQL (DuckDB, landing tables as views) stating what the query of the same name returns.
 
 DUPLICATE_DELIVERIES = """

@@ -36,6 +36,7 @@ QUOTE_COLUMNS = ["dolar_mep", "dolar_blue", "dolar_ccl"]
 DERIVED_SUFFIXES = ("_corriente", "_index", "_var")
 DERIVED_PREFIXES = ("brecha_",)
 SHIFTED_MEASURE = "rem_interanual"
+OUTCOME_MEASURE = "ipc_interanual"
 INFLATION_MEASURE = "ipc_mensual"
 US_PRICE_MEASURE = "us_cpi"
 WHOLESALE_FX = "tc_mayorista"
@@ -359,6 +360,27 @@ def spread_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1000
     )
 
 
+def expectation_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far each panel's inflation expectations were from the inflation that followed.
+
+    The forecast for a month was made twelve rows earlier.  Errors are forecast minus
+    outcome, in percentage points, over the months that have both.
+    """
+    cells = merged_monthly(spark, root).where(F.col("measure").isin(SHIFTED_MEASURE, OUTCOME_MEASURE))
+    wide = cells.groupBy("panel_id", "month").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in (SHIFTED_MEASURE, OUTCOME_MEASURE)]
+    )
+    shifted = shift_periods(wide, KEYS, "month", SHIFTED_MEASURE, "_forecast", EXPECTATION_LEAD)
+    scored = shifted.withColumn("_error", F.col("_forecast") - F.col(OUTCOME_MEASURE)).where(F.col("_error").isNotNull())
+    return scored.groupBy("panel_id").agg(
+        F.count("*").cast("int").alias("months"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.avg("_error").alias("mean_error"),
+        F.avg(F.abs("_error")).alias("mean_abs_error"),
+    )
+
+
 def monthly_panel_of(spark: SparkSession, root: str) -> DataFrame:
     """The wide monthly panel, newest 600 months.
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.operators.resample import last_non_null
+from tablero.plans.monthly import EXPECTATION_LEAD, SHIFTED_MEASURE, is_derived
 from tablero.sources.snapshots import (
     BARE_NAN,
     dedupe_positions,
     grain_lists,
     latest_readable,
+    list_cells,
     parsed_snapshots,
     snapshot_cells,
     snapshot_period,
@@ -108,3 +110,44 @@ def snapshot_nan_cells(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("nan_cells", F.lit(0)).cast("bigint").alias("nan_cells"),
         F.coalesce("null_cells", F.lit(0)).cast("bigint").alias("null_cells"),
     )
+
+
+def unshifted(values: Column, rows: int) -> Column:
+    """Move every list value to where it was observed, ``rows`` positions earlier; the last ones become NULL."""
+    return F.transform(values, lambda _, i: F.get(values, i + rows))
+
+
+def published_history(snapshots: DataFrame) -> DataFrame:
+    """All observations that any published document of a panel holds.
+
+    Returns ``panel_id, grain, period, measure, value``.  Published monthly columns are
+    deflated beside a nominal ``_corriente`` copy, which is what counts, and the
+    expectation stands at the month it forecasts, so it is moved back.  A value is that of
+    the newest document that has one, so history that newer documents no longer reach stays.
+    """
+    lists = grain_lists(parsed_snapshots(snapshots))
+    base = F.regexp_replace("measure", "_corriente$", "")
+    monthly = (
+        lists.where("grain = 'month'")
+        .withColumn("_nominal", F.col("measure").endswith("_corriente"))
+        .withColumn("measure", base)
+        .where(~is_derived(F.col("measure")) | (F.col("measure") == SHIFTED_MEASURE))
+    )
+    has_nominal = F.max("_nominal").over(Window.partitionBy("snapshot_id", "measure"))
+    observed = (
+        monthly.withColumn("_has_nominal", has_nominal)
+        .where(F.col("_nominal") == F.col("_has_nominal"))
+        .withColumn(
+            "vals",
+            F.when(F.col("measure") == SHIFTED_MEASURE, unshifted(F.col("vals"), EXPECTATION_LEAD)).otherwise(F.col("vals")),
+        )
+        .select(*lists.columns)
+    )
+    cells = dedupe_positions(list_cells(observed.unionByName(lists.where("grain = 'day'"))))
+    version = F.when(F.col("value").isNotNull(), F.struct("written_at", "snapshot_id"))
+    return cells.groupBy("panel_id", "grain", "period", "measure").agg(F.max_by("value", version).alias("value"))
+
+
+def published_history_import(spark: SparkSession, root: str) -> DataFrame:
+    """Nominal, unshifted observations of all published documents, to start a stored state from."""
+    return published_history(Landing(spark, root).snapshots)

@@ -96,8 +96,12 @@ def snapshot_cells(parsed: DataFrame) -> DataFrame:
     Returns ``snapshot_id, panel_id, written_at, grain, period, measure, pos,
     value``; one row per list position whose date reads for its grain.
     """
-    lists = grain_lists(parsed).where(F.col("fechas").isNotNull())
-    cells = lists.select(
+    return list_cells(grain_lists(parsed))
+
+
+def list_cells(lists: DataFrame) -> DataFrame:
+    """The cells of :func:`grain_lists` rows, as :func:`snapshot_cells` gives them."""
+    cells = lists.where(F.col("fechas").isNotNull()).select(
         "snapshot_id",
         "panel_id",
         "written_at",
