@@ -44,8 +44,8 @@ def test_filled_days_keep_every_known_value(spark, root):
             last[panel, column] = now if now is not None else last.get((panel, column))
 
 
-def test_sources_are_compared_date_by_date(spark, sf001):
-    root = sf001
+def test_sources_are_compared_date_by_date(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")  # smaller tables have no panel with both sources
     payloads = spark.read.parquet(f"{root}/feed_payloads.parquet")
     values = defaultdict(dict)
     for source in ("primary", "fallback"):
