@@ -21,15 +21,25 @@ from pyspark.sql import functions as F
 from tablero.llm.batches import text_slices
 
 SPACE = "▁"
-#: Stretches of a text that no piece crosses.
-WORD = re.compile(r"\n| *[^ \n]+| +")
+#: Stretches of a text whose ends no piece crosses: words of Latin letters, else what lies between spaces.
+LETTERS, MARKS = r"A-Za-z\u00C0-\u024F", r".,;:!?"
+WORD = re.compile(rf"\n| *[{LETTERS}]+(?=[ \n{MARKS}]|\Z)| *[^ \n]+| +")
+CROSSING = re.compile(rf"\n|[^{SPACE}]{SPACE}|[{LETTERS}][{MARKS}]")
 #: Different words whose pieces a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
+#: Text that is encoded at a time; numpy's cost per call spreads over more words in a larger slice.
+SLICE_CHARS = 3_000_000
+#: Leading hash bits by which absent pieces are told apart, and by which known pairs of pieces are stored.
+FILTER_BITS = PAIR_BITS = 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1 << 40)
 NONE = np.int64(-1)
 
 
+def leading_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
 class PieceTable:
     """The pieces of a model, ready to be looked up by the hash of any substring."""
 
@@ -43,8 +53,8 @@ class PieceTable:
         if len(self.byte_ids) != 256:
             raise ValueError("the model needs a piece for every byte")
         plain = [i for i in ids if not special[i] and not byte[i]]
-        if any("\n" in self.texts[i] or re.search(f"[^{SPACE}]{SPACE}", self.texts[i]) for i in plain):
-            raise ValueError("the model has pieces that cross a line feed or the start of a word")
+        if any(CROSSING.search(self.texts[i]) for i in plain):
+            raise ValueError("the model has pieces that cross the end of a word")
         #: What each piece stands for in a text.
         self.values = [b"" if special[i] else bytes([int(t[3:5], 16)]) if byte[i] else t.replace(SPACE, " ").encode() for i, t in zip(ids, self.texts, strict=True)]
 
@@ -57,6 +67,10 @@ class PieceTable:
         self.code[plain] = [self._hash(self.texts[i]) for i in plain]
         order = np.array(sorted(plain, key=lambda i: int(self.code[i])))
         self.keys, self.key_ids = self.code[order], order
+        self.present = np.zeros(1 << FILTER_BITS, bool)
+        self.present[leading_bits(self.keys, FILTER_BITS)] = True
+        self.known_pairs = np.full(1 << PAIR_BITS, NONE)
+        self.known_answers = np.zeros(1 << PAIR_BITS, bool)
         self._build_merges(plain, {i: model.get_score(i) for i in plain})
 
     def _hash(self, text: str) -> np.uint64:
@@ -93,16 +107,33 @@ class PieceTable:
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         """The pieces that have these substring hashes, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, codes), len(self.keys) - 1)
-        return np.where(self.keys[at] == codes, self.key_ids[at], NONE)
+        found = np.full(len(codes), NONE)
+        rows = np.flatnonzero(self.present[leading_bits(codes, FILTER_BITS)])
+        at = np.minimum(np.searchsorted(self.keys, codes[rows]), len(self.keys) - 1)
+        found[rows] = np.where(self.keys[at] == codes[rows], self.key_ids[at], NONE)
+        return found
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether pieces ``a`` and ``b`` stay as they are side by side.
-
-        Goes back in time through the parts at the seam.  They disagree if two of them
-        would have joined before each went into a larger part of its own piece.
+        """Whether pieces ``a`` and ``b`` stay as they are side by side."""
+        pairs = a * len(self.texts) + b
+        slots = leading_bits(pairs.astype(np.uint64) * BASE, PAIR_BITS)
+        good = self.known_answers[slots]
+        unknown = np.flatnonzero(self.known_pairs[slots] != pairs)
+        if len(unknown):
+            new, where = np.unique(pairs[unknown], return_inverse=True)
+            answers = self._agree(new)
+            good[unknown] = answers[where]
+            slots = leading_bits(new.astype(np.uint64) * BASE, PAIR_BITS)
+            slots, first = np.unique(slots, return_index=True)
+            self.known_pairs[slots], self.known_answers[slots] = new[first], answers[first]
+        return good
+
+    def _agree(self, pairs: np.ndarray) -> np.ndarray:
+        """Goes back in time through the parts at the seam of each pair.
+
+        The pieces disagree if two such parts would have joined before each went into a
+        larger part of its own piece.
         """
-        pairs, where = np.unique(a * len(self.texts) + b, return_inverse=True)
         x, y = np.divmod(pairs, len(self.texts))
         good = np.ones(len(pairs), bool)
         rows = np.arange(len(pairs))
@@ -124,22 +155,32 @@ class PieceTable:
             y_end, y_rank = np.where(back_x, y_end, self.since[y])[go], np.where(back_x, y_rank, self.rank[y])[go]
             x, y = np.where(back_x, self.right[x], x)[go], np.where(back_x, y, self.left[y])[go]
             rows = rows[go]
-        return good[where]
-
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The piece ids of each word; its spaces count as part of it."""
-        out: list = [None] * len(words)
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        order = np.argsort(sizes, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
-            if len(group):
-                text = "".join([words[i] for i in group]).replace(" ", SPACE)
-                chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(group), -1)
-                for i, ids in zip(group.tolist(), self._encode_equal(chars), strict=True):
-                    out[i] = ids
-        return out
-
-    def _encode_equal(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        return good
+
+    def encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words by length, the number of pieces of each, and all piece ids in that order.
+
+        A word's spaces are part of it.
+        """
+        words = sorted(words, key=len)
+        ends = np.flatnonzero(np.diff([len(w) for w in words], append=-1)) + 1
+        sizes, ids = [], []
+        for start, end in zip([0, *ends[:-1]], ends, strict=True):
+            text = "".join(words[start:end]).replace(" ", SPACE)
+            chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(end - start, -1)
+            cut = self._encode_equal(chars)
+            used = cut != NEVER
+            sizes.append(used.sum(axis=1))
+            ids.append(cut[used])
+            if (ids[-1] < 0).any():
+                sizes[-1], ids[-1] = self._with_bytes(sizes[-1], ids[-1])
+        return words, np.concatenate(sizes), np.concatenate(ids)
+
+    def _encode_equal(self, chars: np.ndarray) -> np.ndarray:
+        """For each row of characters its pieces, with ``NEVER`` as filling.
+
+        A character without a piece is given as its negative code point less one.
+        """
         n, length = chars.shape
         hashes = np.zeros((length + 1, n), np.uint64)
         for i in range(length):
@@ -168,13 +209,18 @@ class PieceTable:
         while at.any():
             cut.append(np.where(at > 0, np.where(last[at, every] >= 0, last[at, every], -1 - chars[every, at - 1].astype(np.int64)), NEVER))
             at = np.where(at > 0, at - step[at, every], 0)
-        for ids in np.array(cut[::-1]).T:
-            ids = ids[ids != NEVER]
-            yield self._with_bytes(ids) if (ids < 0).any() else ids
+        return np.array(cut[::-1]).T
 
-    def _with_bytes(self, ids: np.ndarray) -> np.ndarray:
-        """Characters without a piece, given as their negative code points less one, as the pieces of their bytes."""
-        return np.concatenate([[i] if i >= 0 else self.byte_ids[list(chr(-1 - i).encode())] for i in ids.tolist()])
+    def _with_bytes(self, sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Characters without a piece as the pieces of their bytes."""
+        parts = [[i] if i >= 0 else self.byte_ids[list(chr(-1 - i).encode())] for i in ids.tolist()]
+        ends = np.cumsum([0, *map(len, parts)])[np.cumsum([0, *sizes])]
+        return np.diff(ends), np.concatenate(parts)
+
+
+def restore(ids: list[int], values: list[bytes]) -> str:
+    """What piece ids stand for, given each piece's bytes; a text has one space before it."""
+    return b"".join(map(values.__getitem__, ids)).decode(errors="replace")
 
 
 class Encoder:
@@ -187,9 +233,13 @@ class Encoder:
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.restored = np.zeros(0, bool)
 
-    def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
-        """The piece ids of each text; null for null."""
+    def encode(self, texts: Iterable[str | None]) -> tuple[pa.ListArray, pa.BooleanArray]:
+        """The piece ids of each text, null for null, and whether they decode to it.
+
+        Words make up the whole text, so it is enough to decode each different word once.
+        """
         words, counts, missing = [], [0], []
         for text in texts:
             found = WORD.findall(" " + text) if text else []
@@ -200,27 +250,37 @@ class Encoder:
             self.forget()
         new = [w for w in dict.fromkeys(words) if w not in self.numbers]
         if new:
-            pieces = self.table.encode_words(new)
+            new, sizes, ids = self.table.encode_words(new)
             self.numbers |= zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True)
-            self.ids = np.concatenate([self.ids, *pieces]).astype(np.int32)
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(p) for p in pieces])])
+            flat, ends = ids.tolist(), np.cumsum(sizes).tolist()
+            same = (restore(flat[a:b], self.table.values) == w for w, a, b in zip(new, [0, *ends], ends, strict=False))
+            self.restored = np.concatenate([self.restored, np.fromiter(same, bool, len(new))])
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         word = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         sizes = self.ends[word + 1] - self.ends[word]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[word] - ends[:-1], sizes)]
         offsets = pa.array(ends[np.cumsum(counts)].astype(np.int32), mask=np.array([*missing, False]))
-        return pa.ListArray.from_arrays(offsets, pa.array(ids))
+        failed = np.concatenate([[0], np.cumsum(~self.restored[word])])[np.cumsum(counts)]
+        return pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(np.diff(failed) == 0)
 
 
 def encode(text: Column | str, table: PieceTable) -> Column:
-    """The piece ids of a text column; an empty text has none and a null text gives null."""
+    """``piece_ids`` and ``restored`` of a text column.
 
-    @F.arrow_udf("array<int>")
+    ``restored`` says whether decoding the ids gives the text.  An empty text has no ids; a
+    null text has null ids and counts as restored.
+    """
+
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(table)
         for texts in batches:
-            parts = [encoder.encode(part) for part in text_slices(texts)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            none = (pa.array([], pa.list_(pa.int32())), pa.array([], pa.bool_()))
+            parts = [none, *map(encoder.encode, text_slices(texts, SLICE_CHARS))]
+            columns = [pa.concat_arrays(c) for c in zip(*parts, strict=True)]
+            yield pa.StructArray.from_arrays(columns, ["piece_ids", "restored"])
 
     return ids(text)
 
@@ -231,13 +291,7 @@ def decode(ids: Column | str, table: PieceTable) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        def of(row: pa.ListScalar) -> str | None:
-            if not row.is_valid:
-                return None
-            whole = b"".join(map(values.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist()))
-            return whole.decode(errors="replace").removeprefix(" ")
-
-        return pa.array(map(of, rows), pa.string())
+        return pa.array((restore(r.as_py(), values).removeprefix(" ") if r.is_valid else None for r in rows), pa.string())
 
     return text(ids)
 
@@ -250,11 +304,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     the mark which stands for a space in pieces.  A null text has null ids, no pieces and
     counts as restored.  Repeated rows stay and other columns aren't read.
     """
-    table = PieceTable(model_path)
-    coded = docs.select("doc_id", "text", encode("text", table).alias("piece_ids"))
+    coded = docs.select("doc_id", encode("text", PieceTable(model_path)).alias("coded"))
     return coded.select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-        decode("piece_ids", table).eqNullSafe(F.col("text")).alias("restored"),
+        "doc_id", "coded.piece_ids", F.coalesce(F.size("coded.piece_ids"), F.lit(0)).alias("n_pieces"), "coded.restored"
     )
