@@ -7,12 +7,13 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.llm.storage import stored
+from tablero.llm.storage import scratch, stored
+from tablero.llm.text_statistics import let
 
 SIMILARITY = 0.8
-#: Tokens that two similar lines share among their rarest ones.
-SHARED = 3
-#: Buckets of word hashes whose occurrences are counted.
+#: Words of a token.
+SHINGLE = 5
+#: Buckets of token hashes whose occurrences are counted.
 BUCKETS = 1 << 16
 BLANKS = r"[\x09\x0B-\x0D]"
 
@@ -21,108 +22,123 @@ def lines_of(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def words_of(line: Column) -> Column:
-    """The words of a line, split at single spaces; a doubled space adds an empty word."""
-    return F.split(F.regexp_replace(line, BLANKS, " "), " ")
+def shingles_of(line: Column) -> Column:
+    """Hashes of all runs of five words of a line, split at single spaces; of all words if it has fewer."""
 
+    def hashes(words: Column) -> Column:
+        runs = F.transform(
+            F.sequence(F.lit(0), F.size(words) - SHINGLE),
+            lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE))),
+        )
+        return F.when(F.size(words) < SHINGLE, F.array(F.xxhash64(words))).otherwise(runs)
 
-def rarity_ranks(docs: DataFrame) -> Column:
-    """An array with a rank for each bucket of word hashes; a higher one for more frequent words.
+    return let(F.split(F.regexp_replace(line, BLANKS, " "), " "), hashes)
 
-    The words of all documents are counted.  A bucket's count is at least that of each of
-    its words, so a word that is frequent never has a low rank.
+
+def rarity_ranks(lines: DataFrame) -> Column:
+    """An array with a rank for each bucket of token hashes; a higher one for more frequent tokens.
+
+    The tokens of all ``lines`` (``line``) are counted.  A bucket's count is at least that
+    of each of its tokens, so a token that is frequent never has a low rank.
     """
-    words = docs.select(F.explode(words_of(F.regexp_replace("text", "\n", " "))).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
+    tokens = lines.select(F.explode(shingles_of(F.col("line"))).alias("token"))
+    counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count().collect()
     ranks = {r["bucket"]: int(2 * log2(r["count"])) for r in counts}
     return F.split(F.lit(" ".join(str(ranks.get(i, 0)) for i in range(BUCKETS))), " ").cast("array<bigint>")
 
 
-def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(BUCKETS - 1).cast("int")
+def _bucket(token: Column) -> Column:
+    return token.bitwiseAND(BUCKETS - 1).cast("int")
 
 
 def tokens_of(line: Column, ranks: Column) -> Column:
-    """The different words of a line as numbers, the rarest first: 7 bits of rank, then 57 of hash."""
+    """The different tokens of a line as numbers, the rarest first: 7 bits of rank, then 57 of hash."""
 
-    def token(word: Column) -> Column:
-        word_hash = F.xxhash64(word)
-        return F.shiftleft(F.get(ranks, _bucket(word_hash)), 57).bitwiseOR(F.shiftrightunsigned(word_hash, 7))
+    def ranked(token: Column) -> Column:
+        return F.shiftleft(F.get(ranks, _bucket(token)), 57).bitwiseOR(F.shiftrightunsigned(token, 7))
 
-    return F.sort_array(F.array_distinct(F.transform(words_of(line), token)))
+    return F.sort_array(F.array_distinct(F.transform(shingles_of(line), ranked)))
 
 
 def least_overlap(size: Column) -> Column:
-    """The common tokens that a similarity needs, given the sizes' sum (or twice one size for any partner)."""
+    """The common tokens that similar lines have, given the sum of their sizes."""
     return F.ceil(size * (SIMILARITY / (1 + SIMILARITY)) - 1e-9).cast("int")
 
 
 def _first_tokens(tokens: Column) -> Column:
-    """The rarest tokens of a line, of which every similar line has ``SHARED`` among its own.
+    """The rarest tokens of a line, of which every similar line has one among its own.
 
     A line so short that only an equal set is similar is represented by the whole set.
+    31 bits of each token will do: a clash only adds a candidate.
     """
     size = F.size(tokens)
-    count = size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + SHARED
-    return F.when(size * (1 - SIMILARITY) < SIMILARITY - 1e-9, F.array(F.xxhash64(tokens))).otherwise(
-        F.slice(tokens, F.lit(1), F.least(count, size))
+    count = size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1
+    few = F.when(size * (1 - SIMILARITY) < SIMILARITY - 1e-9, F.array(F.xxhash64(tokens))).otherwise(
+        F.slice(tokens, F.lit(1), count)
     )
+    return F.transform(few, lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int"))
 
 
-def repeated_line_numbers(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, repeated``: the lines to remove from each document that has any.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, repeated``: which lines ``remove_repeated_lines`` cuts out.
 
-    See ``remove_repeated_lines``; ``repeated`` has their numbers, from 0 on.
+    ``docs`` has ``doc_id, text``.  A row for each document with such lines; ``text_hash``
+    is its text's ``xxhash64``, and ``repeated`` has the lines' numbers, from 0 on.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    ranks = rarity_ranks(docs)
     lines = docs.select("doc_id", "text_hash", F.posexplode(lines_of("text")).alias("line_no", "line")).where(
         F.col("line").rlike(r"[^\x20\x09-\x0D]")
     )
-    place = F.struct("doc_id", "text_hash", "line_no").alias("place")
-    keyed = lines.select(F.xxhash64("line").alias("line_key"), place)
-
-    tokens = lines.select(F.xxhash64("line").alias("line_key"), place, tokens_of(F.col("line"), ranks).alias("tokens"))
-    different = stored(
-        tokens.select("line_key", "place", F.size("tokens").alias("size"), _first_tokens(F.col("tokens")).alias("rare"))
-        .groupBy("line_key")
-        .agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("rare").alias("rare"))
-    )
-    pairs = stored(similar_candidates(different))
-    later = later_lines(docs, different, pairs, ranks)
-
-    verdicts = different.select("line_key", F.col("place").alias("first")).join(
-        later.withColumn("later", F.lit(True)), "line_key", "left"
-    )
-    again = keyed.join(verdicts, "line_key").where(F.col("later") | ~F.col("place").eqNullSafe(F.col("first")))
-    return again.groupBy("place.doc_id", "place.text_hash").agg(F.collect_list("place.line_no").alias("repeated"))
+    ranks = rarity_ranks(lines)
+    keyed = lines.select(F.xxhash64("line").alias("line_key"), F.struct("doc_id", "text_hash", "line_no").alias("place"), "line")
+    with scratch(docs.sparkSession) as keep:
+        different = keep(
+            keyed.withColumn("tokens", tokens_of(F.col("line"), ranks))
+            .select("line_key", "place", F.size("tokens").alias("size"), _first_tokens(F.col("tokens")).alias("rare"))
+            .groupBy("line_key")
+            .agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("rare").alias("rare"))
+        )
+        pairs = keep(similar_candidates(different))
+        sets = keep(token_sets(docs, different, pairs, ranks))
+        later = later_lines(pairs, sets).withColumn("later", F.lit(True))
+        verdicts = different.select("line_key", F.col("place").alias("first")).join(later, "line_key", "left")
+        again = (
+            keyed.drop("line")
+            .join(verdicts, "line_key")
+            .where(F.col("later") | ~F.col("place").eqNullSafe(F.col("first")))
+        )
+        return stored(again.groupBy("place.doc_id", "place.text_hash").agg(F.collect_list("place.line_no").alias("repeated")))
 
 
 def similar_candidates(different: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different lines whose rarest tokens allow the similarity.
 
-    Lines meet at their rare tokens.  Sizes and positions bound the tokens that they can
-    have in common: first at each shared token, and then over all that were found.
+    Lines meet at their rare tokens.  Sizes and positions bound how many tokens they can
+    have in common: those before a shared one and after it at each meeting, and then the
+    shared ones that were found and what follows the last of them.
     """
     rows = different.select("line_key", "size", F.posexplode("rare").alias("at", "token"))
     a = rows.toDF("a", "size_a", "at_a", "token")
     b = rows.toDF("b", "size_b", "at_b", "token")
     need = least_overlap(F.col("size_a") + F.col("size_b"))
-    left_over = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    met = a.join(b, "token").where(
-        (F.col("a") < F.col("b"))
-        & (F.greatest("size_a", "size_b") * SIMILARITY <= F.least("size_a", "size_b") + 1e-9)
-        & (F.least("at_a", "at_b") + left_over >= need)
-    )
-    found = met.groupBy("a", "b", "size_a", "size_b").agg(
-        F.count("*").alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")
-    )
+    following = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
     whole_set = F.col("size_a") * (1 - SIMILARITY) < SIMILARITY - 1e-9
-    return found.where(whole_set | (F.col("shared") >= SHARED) & (F.col("shared") + left_over - 1 >= need)).select("a", "b")
+    return (
+        a.join(b, "token")
+        .where(
+            (F.col("a") < F.col("b"))
+            & (F.greatest("size_a", "size_b") * SIMILARITY <= F.least("size_a", "size_b") + 1e-9)
+            & (F.least("at_a", "at_b") + 1 + following >= need)
+        )
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
+        .where(whole_set | (F.col("shared") + following >= need))
+        .select("a", "b")
+    )
 
 
-def later_lines(docs: DataFrame, different: DataFrame, pairs: DataFrame, ranks: Column) -> DataFrame:
-    """``line_key`` of each line that is truly similar to an earlier one, by all their tokens."""
+def token_sets(docs: DataFrame, different: DataFrame, pairs: DataFrame, ranks: Column) -> DataFrame:
+    """``line_key, place, tokens`` with all tokens of the lines that are in ``pairs``."""
     keys = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
     wanted = (
         different.join(keys, "line_key")
@@ -131,10 +147,12 @@ def later_lines(docs: DataFrame, different: DataFrame, pairs: DataFrame, ranks:
     )
     same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_hash"] == wanted["text_hash"])
     found = docs.join(wanted, same).select(lines_of("text").alias("lines"), F.explode("wanted").alias("w"))
-    line = F.get("lines", F.col("w.place.line_no"))
-    sets = stored(
-        found.select("w.line_key", "w.place", tokens_of(line, ranks).alias("tokens")).dropDuplicates(["line_key"])
-    )
+    lines = found.select("w.line_key", "w.place", F.get("lines", F.col("w.place.line_no")).alias("line"))
+    return lines.dropDuplicates(["line_key"]).select("line_key", "place", tokens_of(F.col("line"), ranks).alias("tokens"))
+
+
+def later_lines(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``line_key`` of each line that is truly similar to an earlier one, by all their tokens."""
     a, b = sets.toDF("a", "place_a", "tokens_a"), sets.toDF("b", "place_b", "tokens_b")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     similar = common / (F.size("tokens_a") + F.size("tokens_b") - common) >= SIMILARITY
@@ -145,20 +163,27 @@ def later_lines(docs: DataFrame, different: DataFrame, pairs: DataFrame, ranks:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id, text``, any other columns) without lines that an earlier line resembles.
 
-    Lines are sets of words.  A line goes if an earlier one, by ``doc_id`` and place in
+    Lines are sets of five-word shingles, a shorter line of one.  A line goes if an earlier one, by ``doc_id`` and place in
     the text, has the same text or a Jaccard similarity of 0.8 or more.  All rows stay, a
     text of which every line is a repetition as an empty one.  Lines without words stay
     unless nothing else does.  A null text stays null, and a null id comes first.  Rows
     with equal id and text are one document and are treated alike.
 
-    The join is exact.  Tokens are ordered by rarity, so lines meet at rare words only;
+    The join is exact.  Tokens are ordered by rarity, so lines meet at rare ones only;
     equal lines are merged before, however many there are.
     """
-    found = repeated_line_numbers(docs)
-    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
-    kept = F.filter(lines_of("row.text"), lambda line, i: ~F.array_contains("repeated", i))
+    repeated = unused_name(docs, "repeated")
+    found = repeated_lines(docs).toDF("found_id", "found_hash", repeated)
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+    kept = F.filter(lines_of("text"), lambda line, i: ~F.array_contains(repeated, i))
     worded = F.exists(kept, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    text = F.when(F.isnull("repeated"), F.col("row.text")).when(worded, F.array_join(kept, "\n")).otherwise("")
-    joined = packed.join(found, same, "left").withColumn("new_text", text)
-    return joined.select(*(F.col("new_text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns))
+    text = F.when(F.isnull(repeated), F.col("text")).when(worded, F.array_join(kept, "\n")).otherwise("")
+    joined = docs.join(found, same, "left")
+    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores until no column has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
