@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablero.llm.storage import scratch, stored
-from tablero.llm.text_statistics import let
 
 SIMILARITY = 0.8
-#: Words of a token.
-SHINGLE = 5
-#: Buckets of token hashes whose occurrences are counted.
+#: Buckets of word hashes whose occurrences are counted.
 BUCKETS = 1 << 16
+#: Words above which a line has parities for half its words too.
+LONG = 60
 BLANKS = r"[\x09\x0B-\x0D]"
 
 
@@ -22,27 +22,19 @@ def lines_of(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def shingles_of(line: Column) -> Column:
-    """Hashes of all runs of five words of a line, split at single spaces; of all words if it has fewer."""
-
-    def hashes(words: Column) -> Column:
-        runs = F.transform(
-            F.sequence(F.lit(0), F.size(words) - SHINGLE),
-            lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE))),
-        )
-        return F.when(F.size(words) < SHINGLE, F.array(F.xxhash64(words))).otherwise(runs)
-
-    return let(F.split(F.regexp_replace(line, BLANKS, " "), " "), hashes)
+def words_of(line: Column) -> Column:
+    """The words of a line, split at single spaces; a doubled space adds an empty word."""
+    return F.split(F.regexp_replace(line, BLANKS, " "), " ")
 
 
 def rarity_ranks(lines: DataFrame) -> Column:
-    """An array with a rank for each bucket of token hashes; a higher one for more frequent tokens.
+    """An array with a rank for each bucket of word hashes; a higher one for more frequent words.
 
-    The tokens of all ``lines`` (``line``) are counted.  A bucket's count is at least that
-    of each of its tokens, so a token that is frequent never has a low rank.
+    The words of all ``lines`` (``line``) are counted.  A bucket's count is at least that
+    of each of its words, so a word that is frequent never has a low rank.
     """
-    tokens = lines.select(F.explode(shingles_of(F.col("line"))).alias("token"))
-    counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count().collect()
+    words = lines.select(F.explode(words_of(F.col("line"))).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     ranks = {r["bucket"]: int(2 * log2(r["count"])) for r in counts}
     return F.split(F.lit(" ".join(str(ranks.get(i, 0)) for i in range(BUCKETS))), " ").cast("array<bigint>")
 
@@ -52,12 +44,12 @@ def _bucket(token: Column) -> Column:
 
 
 def tokens_of(line: Column, ranks: Column) -> Column:
-    """The different tokens of a line as numbers, the rarest first: 7 bits of rank, then 57 of hash."""
+    """The different words of a line as numbers, the rarest first: 7 bits of rank, then 57 of hash."""
 
     def ranked(token: Column) -> Column:
         return F.shiftleft(F.get(ranks, _bucket(token)), 57).bitwiseOR(F.shiftrightunsigned(token, 7))
 
-    return F.sort_array(F.array_distinct(F.transform(shingles_of(line), ranked)))
+    return F.sort_array(F.array_distinct(F.transform(F.transform(words_of(line), lambda word: F.xxhash64(word)), ranked)))
 
 
 def least_overlap(size: Column) -> Column:
@@ -79,6 +71,30 @@ def _first_tokens(tokens: Column) -> Column:
     return F.transform(few, lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int"))
 
 
+def _parities(tokens: Column, one: Callable[[Column], Column] = lambda token: F.lit(1).cast("long")) -> Column:
+    """64 bits, each set if an odd number of tokens belongs to it; ``one`` is 0 for tokens to leave out.
+
+    Two sets differ in at least as many tokens as their parities do in bits.
+    """
+
+    def flipped(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one(token), token.bitwiseAND(63).cast("int")))
+
+    return F.aggregate(tokens, F.lit(0).cast("long"), flipped)
+
+
+def _half_parities(tokens: Column) -> Column:
+    """The parities of about half the tokens, by which long lines are told apart better; null for others."""
+    return F.when(F.size(tokens) > LONG, _parities(tokens, lambda token: F.shiftright(token, 6).bitwiseAND(1)))
+
+
+def _least_difference() -> Column:
+    """Tokens in which lines ``a`` and ``b`` differ at least, by their parities."""
+    every = F.col("parities_a").bitwiseXOR(F.col("parities_b"))
+    half = F.col("half_a").bitwiseXOR(F.col("half_b"))
+    return F.coalesce(F.bit_count(half) + F.bit_count(every.bitwiseXOR(half)), F.bit_count(every))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, repeated``: which lines ``remove_repeated_lines`` cuts out.
 
@@ -94,9 +110,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     with scratch(docs.sparkSession) as keep:
         different = keep(
             keyed.withColumn("tokens", tokens_of(F.col("line"), ranks))
-            .select("line_key", "place", F.size("tokens").alias("size"), _first_tokens(F.col("tokens")).alias("rare"))
+            .select(
+                "line_key",
+                "place",
+                F.struct(
+                    F.size("tokens").alias("size"),
+                    _parities(F.col("tokens")).alias("parities"),
+                    _half_parities(F.col("tokens")).alias("half"),
+                    _first_tokens(F.col("tokens")).alias("rare"),
+                ).alias("set"),
+            )
             .groupBy("line_key")
-            .agg(F.min("place").alias("place"), F.first("size").alias("size"), F.first("rare").alias("rare"))
+            .agg(F.min("place").alias("place"), F.first("set").alias("set"))
+            .select("line_key", "place", "set.*")
         )
         pairs = keep(similar_candidates(different))
         sets = keep(token_sets(docs, different, pairs, ranks))
@@ -115,11 +141,12 @@ def similar_candidates(different: DataFrame) -> DataFrame:
 
     Lines meet at their rare tokens.  Sizes and positions bound how many tokens they can
     have in common: those before a shared one and after it at each meeting, and then the
-    shared ones that were found and what follows the last of them.
+    shared ones that were found and what follows the last of them.  Parities bound how many
+    they don't have in common, which ends most meetings of unrelated lines at a rare word.
     """
-    rows = different.select("line_key", "size", F.posexplode("rare").alias("at", "token"))
-    a = rows.toDF("a", "size_a", "at_a", "token")
-    b = rows.toDF("b", "size_b", "at_b", "token")
+    rows = different.select("line_key", "size", "parities", "half", F.posexplode("rare").alias("at", "token"))
+    a = rows.toDF("a", "size_a", "parities_a", "half_a", "at_a", "token")
+    b = rows.toDF("b", "size_b", "parities_b", "half_b", "at_b", "token")
     need = least_overlap(F.col("size_a") + F.col("size_b"))
     following = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) - 1
     whole_set = F.col("size_a") * (1 - SIMILARITY) < SIMILARITY - 1e-9
@@ -129,6 +156,7 @@ def similar_candidates(different: DataFrame) -> DataFrame:
             (F.col("a") < F.col("b"))
             & (F.greatest("size_a", "size_b") * SIMILARITY <= F.least("size_a", "size_b") + 1e-9)
             & (F.least("at_a", "at_b") + 1 + following >= need)
+            & (_least_difference() <= F.col("size_a") + F.col("size_b") - 2 * need)
         )
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
@@ -163,13 +191,13 @@ def later_lines(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id, text``, any other columns) without lines that an earlier line resembles.
 
-    Lines are sets of five-word shingles, a shorter line of one.  A line goes if an earlier one, by ``doc_id`` and place in
+    Lines are sets of words.  A line goes if an earlier one, by ``doc_id`` and place in
     the text, has the same text or a Jaccard similarity of 0.8 or more.  All rows stay, a
     text of which every line is a repetition as an empty one.  Lines without words stay
     unless nothing else does.  A null text stays null, and a null id comes first.  Rows
     with equal id and text are one document and are treated alike.
 
-    The join is exact.  Tokens are ordered by rarity, so lines meet at rare ones only;
+    The join is exact.  Tokens are ordered by rarity, so lines meet at rare words only;
     equal lines are merged before, however many there are.
     """
     repeated = unused_name(docs, "repeated")
