@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablero.llm.storage import stored
@@ -97,27 +98,22 @@ def _next_bits(directory: Directory):
 
 
 def shard_documents(docs: DataFrame, limit: int) -> DataFrame:
-    """Deal the rows of ``docs`` (``doc_id, text``) out to shards of at most ``limit`` text bytes.
+    """Write the rows of ``docs`` (``doc_id, text``) in shards of at most ``limit`` text bytes.
 
-    Returns ``doc_id, n_bytes, copy, shard, shard_bits`` with one row per document:
-    ``shard`` numbers the shards from 0 and ``shard_bits`` is the hash prefix they stand
-    for.  A document above the limit has a shard of its own.  A null text has no bytes.
+    Returns ``doc_id, text, n_bytes, copy, shard, shard_bits`` with one row per document,
+    read from the written shards, each of which has a folder ``shard=<number>`` of its own.
+    ``shard`` numbers them from 0 and ``shard_bits`` is the hash prefix they stand for.  A
+    document above the limit has a shard of its own.  A null text has no bytes.
 
-    The hash is of the id and size, so a source or a text that many documents share is
-    spread like any other.  Rows that repeat id and size are told apart by ``copy``, from 1
-    on, and so are spread too.
+    The hash is of the id, the size and the text, so a source or a text that many documents
+    share is spread like any other.  Rows that repeat id and text are told apart by
+    ``copy``, from 1 on, and so are spread too.
     """
-    rows = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    blocks = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(BLOCK)))
-    copies = F.explode(F.sequence(F.col("before") + 1, F.least(F.col("before") + BLOCK, "n")))
-    numbered = (
-        rows.groupBy("doc_id", "n_bytes")
-        .agg(F.count("*").alias("n"))
-        .withColumn("before", blocks)
-        .select("doc_id", "n_bytes", copies.alias("copy"))
-    )
-    sizes = stored(numbered.withColumn("hash", F.xxhash64(F.isnull("doc_id"), "doc_id", "n_bytes", "copy")))
-    directory = build_directory(sizes, limit)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    rows = docs.select("doc_id", "text", n_bytes.alias("n_bytes"), F.xxhash64(F.isnull("text"), "text").alias("text_hash"))
+    counts = stored(rows.groupBy("doc_id", "n_bytes", "text_hash").agg(F.count("*").alias("n")))
+    place_hash = F.xxhash64(F.isnull("doc_id"), "doc_id", "n_bytes", "text_hash", "copy")
+    directory = build_directory(stored(_numbered(counts).select("n_bytes", place_hash.alias("hash"))), limit)
 
     @F.arrow_udf("shard long, shard_bits string")
     def place(hashes: pa.Array) -> pa.Array:
@@ -126,4 +122,28 @@ def shard_documents(docs: DataFrame, limit: int) -> DataFrame:
         bits = pa.array([directory.prefix(k) for k in known], pa.string()).take(pa.array(at))
         return pa.StructArray.from_arrays([pa.array(shard), bits], ["shard", "shard_bits"])
 
-    return sizes.select("doc_id", "n_bytes", "copy", place("hash").alias("p")).select("doc_id", "n_bytes", "copy", "p.*")
+    columns = ["doc_id", "text", "n_bytes", "copy"]
+    placed = _with_copies(rows, counts).select(*columns, place(place_hash).alias("p")).select(*columns, "p.*")
+    return stored(placed.repartition("shard"), "shard").select(placed.columns)
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    """A row for each of the ``n`` copies that a row of ``counts`` stands for, numbered by ``copy``."""
+    blocks = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(BLOCK)))
+    copies = F.explode(F.sequence(F.col("before") + 1, F.least(F.col("before") + BLOCK, "n")))
+    return counts.withColumn("before", blocks).withColumn("copy", copies).drop("before", "n")
+
+
+def _with_copies(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` with their ``copy``.
+
+    Only rows that are repeated have to meet.  One text stands for all of them, however
+    many there are, and is then given to each copy.
+    """
+    keys = ["doc_id", "n_bytes", "text_hash"]
+    repeated = stored(counts.where("n > 1"))
+    known = repeated.toDF(*(f"known_{k}" for k in keys), "n")
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys))
+    single = rows.join(known, same, "left_anti").withColumn("copy", F.lit(1).cast("long"))
+    texts = rows.join(known, same, "left_semi").groupBy(*keys).agg(F.first("text").alias("text"), F.count("*").alias("n"))
+    return single.unionByName(_numbered(texts))

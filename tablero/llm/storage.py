@@ -23,10 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once and read it from there, so no later step or retry computes it again."""
+def stored(df: DataFrame, *folders: str) -> DataFrame:
+    """Write ``df`` once and read it from there, so no later step or retry computes it again.
+
+    Each value of the columns ``folders`` gets a folder of its own.
+    """
     path = shared_folder(df.sparkSession)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,9 +1,11 @@
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tablero.llm import chat, token_counts
 from tablero.llm.sharding import shard_documents
@@ -86,6 +88,16 @@ def test_shards_fit_and_hold_every_row(spark):
     assert shard_documents(documents(spark, ODD).limit(0), 2000).count() == 0
 
 
+def test_shards_hold_the_texts(spark):
+    rows = [(i, prose(i, 9)) for i in range(60)] + [(7, "same")] * 300 + [(7, "size")] * 300 + [(None, "null"), (None, "none"), (None, None), (None, "")]
+    got = shard_documents(documents(spark, rows), 500)
+    assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == Counter(rows)
+    # Every file belongs to one shard.
+    files = got.select("shard", F.input_file_name().alias("file")).distinct().collect()
+    assert len({r["shard"] for r in files}) > 1
+    assert all(f"/shard={r['shard']}/" in r["file"] for r in files)
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
