@@ -1,128 +1,145 @@
-"""An interpolated modified Kneser-Ney model of character n-grams, counted in Spark.
+"""An interpolated Kneser-Ney model of word n-grams, counted, joined and applied in Spark.
 
-Texts are read as bytes in 64 classes, so a model of 4-grams has at most 64^4 entries
-(64 MiB), however much text it is trained on, and every task can hold all of it.
+The model is a table with a row for each n-gram of the texts it is trained on, however many
+there are.  A text's log probability is a sum over its n-grams: each has a weight for what
+its last word gains over the shorter context, and for what it leaves to words that never
+followed it.  So a text is scored by one join of its n-grams with the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.llm.batches import text_slices
 from tablero.llm.storage import stored
+from tablero.llm.text_statistics import words_of
 
-ORDER = 4
-#: Bits of a class number.
-BITS = 6
-BREAK = b"\n"
+ORDER = 3
+#: Stands for the end of a text; no word has a line feed.
+END = "\n"
+BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Texts whose n-grams are counted at a time.
+SLICE = 500
+#: Buckets of n-grams whose rows are counted; one with over a ``FREQUENT``-th of all is dealt out to ``SALTS`` places.
+BUCKETS, FREQUENT, SALTS = 1 << 16, 2000, 16
 
 
-def byte_classes() -> np.ndarray:
-    """The class of each byte: one for every small letter, and for groups of other bytes."""
-    groups = [bytes([c]) for c in range(ord("a"), ord("z") + 1)]
-    groups += [BREAK, b" ", b".", b",", b"'-\"", b"!?;:", b"()[]{}", bytes(range(ord("A"), ord("Z") + 1)), b"0123456789"]
-    groups += [bytes(range(0x80 + low, 0xC0, 16)) for low in range(16)]  # the later bytes of a character
-    groups += [bytes(range(*span)) for span in ((0xC0, 0xC4), (0xC4, 0xE0), (0xE0, 0xF0), (0xF0, 0x100))]  # first bytes
-    classes = np.full(256, len(groups), np.int32)
-    for number, group in enumerate(groups):
-        classes[list(group)] = number
-    return classes
+@dataclass
+class Model:
+    """``weights`` has ``gram, weight``; ``unseen`` is the log2 probability of an unknown word."""
 
+    weights: DataFrame
+    unseen: float
 
-CLASSES = byte_classes()
 
+def word_hashes(text: Column | str) -> Column:
+    """A hash for each word of a text, and for its end."""
+    return F.transform(F.concat(words_of(F.col(text)), F.array(F.lit(END))), lambda word: F.xxhash64(word))
 
-def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts, as one number, and the texts' lengths.
 
-    A text starts in the context of line feeds.
-    """
-    lead = BREAK * (ORDER - 1)
-    data = [(t or "").encode() for t in texts]
-    codes = CLASSES[np.frombuffer(lead + lead.join(data), np.uint8)]
-    grams = codes.copy()
-    for back in range(1, ORDER):
-        grams[back:] |= codes[:-back] << (BITS * back)
-    sizes = np.array([len(d) for d in data], np.int64)
-    inside = np.ones(len(codes), bool)
-    starts = np.cumsum(sizes + len(lead)) - sizes - len(lead)
-    inside[(starts[:, None] + np.arange(len(lead))).ravel()] = False
-    return grams[inside], sizes
+def grams(words: np.ndarray) -> list[np.ndarray]:
+    """For each order from 1 on, a number for each n-gram of a text, given its words' hashes."""
+    levels = [words.view(np.uint64)]
+    while len(levels) < ORDER:
+        levels.append(levels[-1][:-1] * BASE + levels[0][len(levels) :])
+    return levels
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram, n`` over all rows of ``texts`` (``text``)."""
+    """``size, gram, context, ending, n`` over all rows of ``texts`` (``text``).
+
+    ``context`` is the n-gram without its last word, ``ending`` without its first.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(0), 4_000_000):
-                gram, n = np.unique(grams(part)[0], return_counts=True)
-                yield pa.record_batch([pa.array(gram.astype(np.int64)), pa.array(n)], ["gram", "n"])
-
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """Log2 probabilities of all n-grams, each given its first ``ORDER - 1`` classes.
-
-    The highest order uses counts; each lower one counts the different classes that come
-    before an n-gram.  Counts join the totals of their contexts for the discounted share
-    of each n-gram and for what is left to the lower order.
+            for start in range(0, len(batch), SLICE):
+                levels = [grams(t.values.to_numpy()) for t in batch.column(0).slice(start, SLICE)]
+                for size in range(1, ORDER + 1):
+                    gram, first, n = np.unique(np.concatenate([t[size - 1] for t in levels]), return_index=True, return_counts=True)
+                    parts = [np.zeros(len(gram), np.uint64)] * 2
+                    if size > 1:
+                        shorter = [t[size - 2] for t in levels]
+                        parts = [np.concatenate([s[:-1] for s in shorter])[first], np.concatenate([s[1:] for s in shorter])[first]]
+                    columns = [np.full(len(gram), size), *(c.view(np.int64) for c in (gram, *parts)), n]
+                    yield pa.record_batch([pa.array(c) for c in columns], ["size", "gram", "context", "ending", "n"])
+
+    rows = texts.select(word_hashes("text")).mapInArrow(count, "size long, gram long, context long, ending long, n long")
+    return rows.groupBy("size", "gram", "context", "ending").agg(F.sum("n").alias("n"))
+
+
+def train(texts: DataFrame) -> Model:
+    """The model of all rows of ``texts`` (``text``).
+
+    The highest order uses counts; each lower one counts the different words that come
+    before an n-gram, and one for an n-gram that only starts texts.
     """
-    levels = [stored(count_grams(texts))]
-    for order in range(ORDER - 1, 0, -1):
-        ending = F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")
-        levels.append(levels[-1].groupBy(ending).agg(F.count("*").alias("n")))
-    classes = 1 << BITS
-    lower = np.full((1, classes), 1 / classes, np.float32)
-    for order, level in enumerate(reversed(levels), 1):
-        shares, rests = _discounted(level)
-        rest = np.ones(classes ** (order - 1), np.float32)
-        rest[rests["context"]] = rests["rest"]
-        # A context's first class is what the lower order leaves out.
-        probability = (rest.reshape(-1, len(lower), 1) * lower).ravel()
-        probability[shares["gram"]] += shares["share"]
-        lower = probability.reshape(-1, classes)
-    return np.log2(probability, out=probability)
-
-
-def _discounted(level: DataFrame) -> tuple[dict, dict]:
-    """Discounted shares of the n-grams in their contexts, and what each context has left."""
-    seen = level.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5))).first()
-    n1, n2, n3, n4 = (max(1, seen[f"n{k}"]) for k in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    discounts = [min(k, max(0.1, d)) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
-    n = F.col("n")
-    discount = F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
-    rows = level.select("gram", "n", discount.alias("discount"), F.shiftright("gram", BITS).alias("context"))
-    contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("rest"))
-    shares = rows.join(contexts, "context").select("gram", ((n - F.col("discount")) / F.col("total")).alias("share"))
-    return _arrays(shares), _arrays(contexts.select("context", "rest"))
-
-
-def _arrays(table: DataFrame) -> dict[str, np.ndarray]:
-    """The columns of a table that has at most one row for each n-gram of the model."""
-    return {name: column.to_numpy() for name, column in zip(table.columns, table.toArrow().columns, strict=True)}
-
-
-def perplexity(text: Column | str, model: Broadcast) -> Column:
-    """Per byte of each text, under a broadcast model; null for a null or empty text."""
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in text_slices(texts):
-            codes, sizes = grams(part)
-            ends = np.cumsum(sizes)
-            sums = np.concatenate([[0], np.cumsum(model.value[codes], dtype=np.float64)])
-            totals = sums[ends] - sums[ends - sizes]
-            parts.append(pa.array(np.exp2(-totals / np.maximum(sizes, 1)), mask=sizes == 0))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.float64())
-
-    return score(text)
+    counted = stored(count_grams(texts))
+    levels = [counted.where(F.col("size") == ORDER)]
+    for size in range(ORDER - 1, 0, -1):
+        before = levels[-1].groupBy(F.col("ending").alias("gram")).agg(F.count("*").alias("before"))
+        level = counted.where(F.col("size") == size).join(before, "gram", "left")
+        levels.append(stored(level.withColumn("n", F.coalesce("before", F.lit(1))).drop("before")))
+    words = levels.pop()
+    discount = _discount(words)
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unseen = (discount * kinds / total if total else 1.0) / (kinds + 1)
+    lower = words.select("gram", ((F.col("n") - discount) / F.lit(max(total, 1)) + unseen).alias("p"))
+    weights = lower.select("gram", F.log2(F.col("p") / unseen).alias("weight"))
+    for level in reversed(levels):
+        discount = _discount(level)
+        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.count("*") * discount / F.sum("n")).alias("rest"))
+        rest = F.col("rest") * F.col("p")
+        seen = stored(
+            level.join(contexts, "context")
+            .join(lower.withColumnRenamed("gram", "ending"), "ending")
+            .select("gram", ((F.col("n") - discount) / F.col("total") + rest).alias("p"), rest.alias("else"))
+        )
+        weights = weights.union(seen.select("gram", F.log2(F.col("p") / F.col("else"))))
+        weights = weights.union(contexts.select("context", F.log2("rest")))
+        lower = seen.select("gram", "p")
+    return Model(stored(weights.groupBy("gram").agg(F.sum("weight").alias("weight"))), float(np.log2(unseen)))
+
+
+def _discount(level: DataFrame) -> float:
+    """What is taken off each count for words that never followed."""
+    once, twice = level.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+
+
+def text_key(text: str = "text") -> Column:
+    """What texts are told apart by; null for a null or empty text."""
+    return F.when(F.length(text) > 0, F.xxhash64(text))
+
+
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """``text_key, perplexity`` per word for each different text of ``docs`` (``text``) that isn't empty."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE):
+                part = batch.slice(start, SLICE)
+                found = [np.unique(np.concatenate(grams(t.values.to_numpy())), return_counts=True) for t in part.column(1)]
+                keys = np.repeat(part.column(0).to_numpy(), [len(g) for g, _ in found])
+                gram, n = (np.concatenate(c) for c in zip(*found, strict=True))
+                yield pa.record_batch([pa.array(keys), pa.array(gram.view(np.int64)), pa.array(n.astype(np.int32))], ["text_key", "gram", "n"])
+
+    texts = docs.select(text_key().alias("text_key"), "text").where("text_key is not null")
+    words = texts.select("text_key", word_hashes("text").alias("words"))
+    rows = words.mapInArrow(count, "text_key long, gram long, n int")
+    bucket = F.col("gram").bitwiseAND(BUCKETS - 1)
+    sizes = {r["bucket"]: r["count"] for r in rows.groupBy(bucket.alias("bucket")).count().collect()}
+    frequent = bucket.isin([b for b, n in sizes.items() if n * FREQUENT > sum(sizes.values())])
+    salted = rows.withColumn("salt", F.when(frequent, F.pmod("text_key", F.lit(SALTS))).otherwise(0))
+    places = F.when(frequent, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    weights = model.weights.withColumn("salt", F.explode(places))
+    sums = salted.join(weights.hint("merge"), ["gram", "salt"]).groupBy("text_key").agg(F.sum(F.col("n") * F.col("weight")).alias("gain"))
+    # Copies of a text add up under its key.
+    lengths = words.groupBy("text_key").agg(F.sum(F.size("words")).alias("n_words"))
+    mean = F.coalesce("gain", F.lit(0.0)) / F.col("n_words") + model.unseen
+    return lengths.join(sums, "text_key", "left").select("text_key", F.pow(F.lit(2.0), -mean).alias("perplexity"))
