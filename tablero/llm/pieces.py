@@ -233,13 +233,10 @@ class Encoder:
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        self.restored = np.zeros(0, bool)
 
     def encode(self, texts: Iterable[str | None]) -> tuple[pa.ListArray, pa.BooleanArray]:
-        """The piece ids of each text, null for null, and whether they decode to it.
-
-        Words make up the whole text, so it is enough to decode each different word once.
-        """
+        """The piece ids of each text, null for null, and whether they decode to it."""
+        texts = list(texts)
         words, counts, missing = [], [0], []
         for text in texts:
             found = WORD.findall(" " + text) if text else []
@@ -252,18 +249,17 @@ class Encoder:
         if new:
             new, sizes, ids = self.table.encode_words(new)
             self.numbers |= zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True)
-            flat, ends = ids.tolist(), np.cumsum(sizes).tolist()
-            same = (restore(flat[a:b], self.table.values) == w for w, a, b in zip(new, [0, *ends], ends, strict=False))
-            self.restored = np.concatenate([self.restored, np.fromiter(same, bool, len(new))])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         word = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         sizes = self.ends[word + 1] - self.ends[word]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[word] - ends[:-1], sizes)]
-        offsets = pa.array(ends[np.cumsum(counts)].astype(np.int32), mask=np.array([*missing, False]))
-        failed = np.concatenate([[0], np.cumsum(~self.restored[word])])[np.cumsum(counts)]
-        return pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(np.diff(failed) == 0)
+        ends = ends[np.cumsum(counts)]
+        offsets = pa.array(ends.astype(np.int32), mask=np.array([*missing, False]))
+        decoded = (restore(ids[a:b].tolist(), self.table.values) for a, b in zip(ends[:-1], ends[1:], strict=True))
+        same = [d == (" " + text if text else "") for d, text in zip(decoded, texts, strict=True)]
+        return pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(same, pa.bool_())
 
 
 def encode(text: Column | str, table: PieceTable) -> Column:

@@ -4,7 +4,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tablero.llm.pieces import PieceTable, decode, encode_documents
+from tablero.llm.pieces import Encoder, PieceTable, decode, encode_documents
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -35,3 +35,10 @@ def test_decode_gives_the_texts(spark, model_path):
     back = ids.select("doc_id", decode("piece_ids", PieceTable(model_path)).alias("text"))
     assert {r["doc_id"]: r["text"] for r in back.collect()} == dict(enumerate(TEXTS))
     assert encode_documents(docs.where(F.lit(False)), model_path).count() == 0
+
+
+def test_wrongly_joined_ids_do_not_count_as_restored(model_path):
+    encoder = Encoder(PieceTable(model_path))
+    assert encoder.encode(["one two three", None, ""])[1].to_pylist() == [True] * 3
+    encoder.ids = encoder.ids[::-1].copy()
+    assert encoder.encode(["one two three", None, ""])[1].to_pylist() == [False, True, True]
