@@ -93,25 +93,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     any id has a null ``component_id``.  Other columns are ignored.
     """
     rows = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
+    return _grouped(rows, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``rows`` (``doc_id, fingerprint``) with ``root``, a fingerprint that names the group, and ``component_id``."""
     values = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(values.select("fingerprint"), max_bits))
     named = values.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     groups = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(groups, "root").select("fingerprint", "component_id")
-    return rows.join(labels, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    return rows.join(named.join(groups, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the least id.
 
-    All columns stay.  Of rows that share the kept id, the first by text stays.  Rows
-    without an id can't be told apart and all stay.
+    All columns stay.  Of rows that share the kept id, the first by text stays.  A row
+    without an id stays only if its group has no id at all and its text has the least hash.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows = stored(docs.select("doc_id", text_hash, fingerprint("text", shingle_words).alias("fingerprint")))
+    groups = stored(_grouped(rows, max_bits))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"))
     order = Window.partitionBy("row_id").orderBy("row.text")
@@ -121,4 +127,12 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) ->
         .withColumn("n", F.row_number().over(order))
         .where("n = 1")
     )
-    return kept.select("row.*").union(packed.where("row_id is null").select("row.*"))
+    least = groups.where("component_id is null").groupBy("root").agg(F.min("text_hash").alias("text_hash"))
+    unnamed = (
+        packed.where("row_id is null")
+        .withColumn("text_hash", F.xxhash64("row.text"))
+        .join(least, "text_hash", "left_semi")
+        .groupBy("text_hash")
+        .agg(F.first("row").alias("row"))
+    )
+    return kept.select("row.*").union(unnamed.select("row.*"))

@@ -71,3 +71,9 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(i, prose(i % 3, 200)) for i in range(9)]
     assert sorted(r["doc_id"] for r in one_per_group(documents(spark, rows)).collect()) == [0, 1, 2]
     assert one_per_group(documents(spark, rows)).where(F.col("source") == "web").count() == 3
+
+
+def test_one_document_of_a_group_without_ids_stays(spark):
+    rows = [(None, prose(1, 90))] * 3 + [(None, prose(2, 90)), (5, prose(3, 90)), (None, prose(3, 90))]
+    got = one_per_group(documents(spark, rows)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got) == sorted([("5", prose(3, 90)), ("None", prose(1, 90)), ("None", prose(2, 90))])
