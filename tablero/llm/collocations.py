@@ -1,124 +1,179 @@
 """Phrase mining: word sequences that occur together more often than their parts suggest.
 
-Each task counts phrases in a burst trie: hash containers below the phrases' first words.
-When it holds too many, whole subtrees leave it as sorted runs, and Spark merges the runs of
-all tasks by ranges of phrases.
+Each task numbers its words and counts phrases in a burst trie: small hash containers below a
+few digits of the word numbers.  When it holds too many, whole subtrees leave it as sorted
+runs, and Spark merges the runs of all tasks by the phrases' first words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablero.llm.batches import text_slices
 from tablero.llm.ranking import first_rows
 from tablero.llm.storage import scratch, stored
 
-MAX_WORDS = 3
 #: Phrases that occur less often are no candidates.
 LEAST = 10
 #: A phrase goes if a longer one has this share of its occurrences, in percent.
 COVERED = 50
-#: Entries of the root container at which it bursts, and of all tries at which subtrees leave them.
-BURST, FULL = 200_000, 1_000_000
-#: Texts counted between two looks at the size, and rows of an Arrow batch.
-TEXTS, RUN_ROWS = 200, 50_000
+#: Bits of a word number; a phrase of up to three words is one integer, with zeros for missing words.
+WORD_BITS, DIGIT_BITS = 21, 7
+#: Where the digits of a phrase are: those of the first word, then those of the second.
+DIGITS = (42, 49, 56, 21, 28, 35)
+#: Entries at which a container bursts, and at which subtrees leave the tries of a task.
+BURST, FULL = 20_000, 1_000_000
+#: Characters counted between two looks at the size.
+SLICE = 1_000_000
 #: A-Z become a-z, the marks and line ends that no phrase reaches across become line feeds.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
-
-
-class PhraseTrie:
-    """Counts of phrases, held as tuples of word numbers.
-
-    New phrases gather in one container.  When it bursts, they move to the container of
-    their first word.  ``spilled`` empties the largest of those.
-    """
+BREAK = b"\n"
+SPACE, TAB, LINE_END = (pa.scalar(x, pa.large_binary()) for x in (b" ", b"\t", b"\n"))
+
+
+class Trie:
+    """Counts of integers in hash containers, one for each value of a digit."""
+
+    def __init__(self, depth: int = 0) -> None:
+        self.depth = depth
+        self.children: dict[int, Counter[int] | Trie] = {}
+
+    def __len__(self) -> int:
+        return sum(map(len, self.children.values()))
+
+    def add(self, phrases: np.ndarray) -> None:
+        digits = ((phrases >> DIGITS[self.depth]) % (1 << DIGIT_BITS)).astype(np.uint8)
+        order = np.argsort(digits, kind="stable")
+        ends = np.cumsum(np.bincount(digits, minlength=1 << DIGIT_BITS))
+        for digit in np.unique(digits).tolist():
+            own = phrases[order[ends[digit - 1] if digit else 0 : ends[digit]]]
+            child = self.children.setdefault(digit, Counter())
+            if isinstance(child, Trie):
+                child.add(own)
+            else:
+                child.update(own.tolist())
+                if len(child) > BURST and self.depth + 1 < len(DIGITS):
+                    self.children[digit] = burst = Trie(self.depth + 1)
+                    burst.take(child)
+
+    def take(self, container: Counter[int]) -> None:
+        """Deal the entries of a container that has burst out to the children."""
+        for phrase, n in container.items():
+            self.children.setdefault((phrase >> DIGITS[self.depth]) % (1 << DIGIT_BITS), Counter())[phrase] = n
+
+    def items(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for child in self.children.values():
+            if isinstance(child, Trie):
+                yield from child.items()
+            else:
+                yield np.fromiter(child, np.int64, len(child)), np.fromiter(child.values(), np.int64, len(child))
+
+    def cut(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Remove whole subtrees, the largest first, until ``keep`` entries are left."""
+        size = len(self)
+        for digit in sorted(self.children, key=lambda d: len(self.children[d]), reverse=True):
+            if size <= keep:
+                return
+            gone = Trie(self.depth)
+            gone.children[digit] = self.children.pop(digit)
+            size -= len(gone)
+            yield from gone.items()
+
+
+class PhraseCounts:
+    """The phrases of one language in a task."""
 
     def __init__(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.n_words = 0
-        self.root: Counter[tuple[int, ...]] = Counter()
-        self.children: dict[int, Counter[tuple[int, ...]]] = {}
-        self.size = 0
-
-    def add(self, text: bytes) -> None:
-        """Count all phrases of a text."""
-        numbers = self.numbers
-        for piece in text.translate(LETTERS).split(b"\n"):
-            run = [numbers.setdefault(word, len(numbers)) for word in piece.split()]
-            self.n_words += len(run)
-            for n in range(1, MAX_WORDS + 1):
-                self.root.update(zip(*(run[i:] for i in range(n)), strict=False))
-
-    def burst(self) -> None:
-        for phrase, n in self.root.items():
-            child = self.children.get(phrase[0])
-            if child is None:
-                child = self.children[phrase[0]] = Counter()
-            child[phrase] += n
-        self.root = Counter()
-        self.size = sum(map(len, self.children.values()))
-
-    def spilled(self, keep: int = 0) -> Iterator[tuple[list[bytes], list[int]]]:
-        """Sorted runs of phrases and counts: whole subtrees, the largest first, until ``keep`` entries are left.
-
-        The empty phrase stands for all words.
+        self.trie, self.n_words = Trie(), 0
+        self.numbers: defaultdict[bytes, int] = defaultdict(count().__next__, {})
+        self.numbers[BREAK]  # is 0
+
+    def add(self, texts: list[bytes]) -> None:
+        words = []
+        for text in texts:
+            for piece in text.translate(LETTERS).split(BREAK):
+                words += piece.split()
+                words.append(BREAK)
+        first = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        second, third = np.append(first[1:], 0), np.append(first[2:], [0, 0])[: len(first)]
+        one = first << 2 * WORD_BITS
+        two = one | second << WORD_BITS
+        self.n_words += int(np.count_nonzero(first))
+        self.trie.add(np.concatenate([one[first > 0], two[(first > 0) & (second > 0)], (two | third)[(first > 0) & (second > 0) & (third > 0)]]))
+
+    def runs(self, keep: int, n_prefixes: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """Sorted runs of the subtrees that leave the trie: their prefix numbers, and a line for each phrase.
+
+        Phrases that begin with the same two words have the same prefix number in every task.
+        A line is ``phrase TAB n``, or ``phrase`` if it was found once; the empty phrase stands
+        for all words.
         """
-        self.burst()
-        words = list(self.numbers)
-        for first in sorted(self.children, key=lambda w: len(self.children[w]), reverse=True):
-            if self.size <= keep:
-                break
-            child = self.children.pop(first)
-            self.size -= len(child)
-            run = sorted((b" ".join(map(words.__getitem__, phrase)), n) for phrase, n in child.items())
-            yield [phrase for phrase, _ in run], [n for _, n in run]
-        if not self.children:
-            self.numbers = {}
-        yield [b""], [self.n_words]
+        yield np.zeros(1, np.int64), pa.array([f"\t{self.n_words}"])
         self.n_words = 0
-
-
-def phrase_runs(docs: DataFrame) -> DataFrame:
-    """``lang, phrase, n``: what each task has counted in its part of ``docs`` (``text, lang``), in sorted runs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: dict[str, PhraseTrie] = {}
+        parts = list(self.trie.cut(keep))
+        if parts:
+            phrases, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+            hashes = np.fromiter(map(crc32, self.numbers), np.int64, len(self.numbers))
+            numbers = [phrases >> shift & (1 << WORD_BITS) - 1 for shift in (2 * WORD_BITS, WORD_BITS, 0)]
+            prefixes = (hashes[numbers[0]] + 31 * hashes[numbers[1]]) % n_prefixes
+            order = np.lexsort((phrases, prefixes))
+            words = pa.array(self.numbers, pa.large_binary())
+            columns = [words.take(pa.array(x[order], mask=x[order] == 0)) for x in numbers]
+            text = pc.binary_join_element_wise(*columns, SPACE, null_handling="skip")
+            counts = pa.array(n[order], mask=n[order] == 1).cast(pa.string()).cast(pa.large_binary())
+            lines = pc.binary_join_element_wise(text, counts, TAB, null_handling="skip")
+            starts = np.flatnonzero(np.diff(prefixes[order], prepend=-1))
+            lists = pa.LargeListArray.from_arrays(pa.array(np.append(starts, len(order))), lines)
+            yield prefixes[order][starts], pc.binary_join(lists, LINE_END).cast(pa.large_string()).cast(pa.string())
+        if not self.trie.children:
+            self.__init__()
+
+
+def phrase_runs(docs: DataFrame, n_prefixes: int) -> DataFrame:
+    """``lang, prefix, run``: what each task has counted in its part of ``docs`` (``text, lang``)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: defaultdict[str, PhraseCounts] = defaultdict(PhraseCounts)
 
         def runs(keep: int = 0) -> Iterator[pa.RecordBatch]:
-            waiting = ([], [], [])
-            for lang, trie in tries.items():
-                for phrases, n in trie.spilled(keep):
-                    for column, more in zip(waiting, ([lang] * len(n), phrases, n), strict=True):
-                        column.extend(more)
-                    if len(waiting[0]) >= RUN_ROWS:
-                        yield batch_of(waiting)
-                        waiting = ([], [], [])
-            yield batch_of(waiting)
+            for lang, own in counts.items():
+                for prefixes, lines in own.runs(keep, n_prefixes):
+                    yield pa.record_batch([pa.array([lang] * len(lines)), pa.array(prefixes), lines], ["lang", "prefix", "run"])
 
         for batch in batches:
-            langs, texts = batch.column("lang"), batch.column("text").cast(pa.large_binary())
-            for start in range(0, len(batch), TEXTS):
-                for lang, text in zip(langs.slice(start, TEXTS).to_pylist(), texts.slice(start, TEXTS), strict=True):
-                    tries.setdefault(lang, PhraseTrie()).add(text.as_py())
-                for trie in tries.values():
-                    if len(trie.root) > BURST:
-                        trie.burst()
-                if sum(len(t.root) + t.size for t in tries.values()) > FULL:
-                    yield from runs(FULL // 2 // len(tries))
+            start = 0
+            for texts in text_slices(batch.column("text"), SLICE):
+                by_lang = defaultdict(list)
+                for lang, text in zip(batch.column("lang").slice(start, len(texts)).to_pylist(), texts, strict=True):
+                    by_lang[lang].append(text.encode())
+                start += len(texts)
+                for lang, own in by_lang.items():
+                    counts[lang].add(own)
+                if sum(len(c.trie) for c in counts.values()) > FULL:
+                    yield from runs(FULL // 2 // len(counts))
+                if any(len(c.numbers) > 1 << WORD_BITS - 1 for c in counts.values()):
+                    yield from runs()
         yield from runs()
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(count, "lang string, phrase string, n long")
+    return rows.mapInArrow(read, "lang string, prefix long, run string")
 
 
-def batch_of(columns: tuple[list[str], list[bytes], list[int]]) -> pa.RecordBatch:
-    langs, phrases, n = columns
-    arrays = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())]
-    return pa.record_batch(arrays, ["lang", "phrase", "n"])
+def merged_counts(runs: DataFrame) -> DataFrame:
+    """``lang, phrase, n``: the runs of all tasks added up.  Each prefix is merged where its runs have been sent."""
+    lines = runs.repartition("prefix").select("prefix", "lang", F.explode(F.split("run", "\n")).alias("line"))
+    lines = lines.withColumn("line", F.split("line", "\t"))
+    n = F.sum(F.coalesce(F.get("line", F.lit(1)).cast("long"), F.lit(1)))
+    return lines.groupBy("prefix", "lang", F.get("line", F.lit(0)).alias("phrase")).agg(n.alias("n")).drop("prefix")
 
 
 def part(start: Column | int, size: Column | int) -> Column:
@@ -168,8 +223,8 @@ def mine_phrases(docs: DataFrame, best: int = 2000) -> DataFrame:
     text is empty; repeated rows count each time.  Other columns are ignored.
     """
     with scratch(docs.sparkSession) as keep:
-        runs = keep(phrase_runs(docs)).repartitionByRange("lang", "phrase")
-        merged = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isin("") | (F.col("n") >= LEAST))
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        merged = merged_counts(phrase_runs(docs, 8 * partitions)).where((F.col("phrase") == "") | (F.col("n") >= LEAST))
         every = keep(merged.withColumn("words", F.split("phrase", " ")))
         counts = every.where("phrase <> ''")
         scored = weakest_cuts(counts).join(covered_phrases(counts), ["lang", "phrase"], "left")

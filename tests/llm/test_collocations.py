@@ -36,7 +36,7 @@ def plain_phrases(rows, best):
 def trie_size(request, monkeypatch):
     """Tries as they are, and so small that they burst and spill all the time."""
     if request.param == "small":
-        for name, value in (("BURST", 20), ("FULL", 60), ("TEXTS", 3), ("RUN_ROWS", 10)):
+        for name, value in (("BURST", 5), ("FULL", 60), ("SLICE", 100)):
             monkeypatch.setattr(collocations, name, value)
 
 
