@@ -31,7 +31,7 @@ WORD_BITS, DIGIT_BITS = 21, 7
 #: Where the digits of a phrase are: those of the first word, then those of the second.
 DIGITS = (42, 49, 56, 21, 28, 35)
 #: Entries at which a container bursts, and at which subtrees leave the tries of a task.
-BURST, FULL = 20_000, 1_000_000
+BURST, FULL = 20_000, 600_000
 #: Characters counted between two looks at the size.
 SLICE = 1_000_000
 #: A-Z become a-z, the marks and line ends that no phrase reaches across become line feeds.
