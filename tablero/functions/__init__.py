@@ -8,6 +8,7 @@ from tablero.functions.parsing import (
     order_key,
     parse_dmy_date,
     parse_iso_date,
+    parse_json,
     parse_locale_number,
     parse_month_or_date,
     parse_number,
@@ -25,6 +26,7 @@ __all__ = [
     "order_key",
     "parse_dmy_date",
     "parse_iso_date",
+    "parse_json",
     "parse_locale_number",
     "parse_month_or_date",
     "parse_number",

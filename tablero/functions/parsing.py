@@ -22,6 +22,8 @@ ISO_MONTH_PATTERN = r"^\d{4}-\d{2}\z"
 DMY_DATE_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}\z"
 # Day zero of spreadsheet serial dates (1900 date system).
 SPREADSHEET_EPOCH = "1899-12-30"
+# The serial number of 9999-12-31, with room for a time of day.
+LAST_SERIAL = 2958465.99999
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -77,8 +79,19 @@ def month_key(c: ColumnOrName) -> Column:
 
 
 def excel_serial_to_date(c: ColumnOrName) -> Column:
-    """Spreadsheet serial day number to a date."""
-    return F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), F.floor(_col(c)).cast("int"))
+    """Spreadsheet serial day number to a date up to the year 9999; other numbers give NULL."""
+    day = F.when(_col(c).between(1, LAST_SERIAL), F.floor(_col(c)).cast("int"))
+    return F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), day)
+
+
+def parse_json(body: ColumnOrName, schema: str) -> Column:
+    """The value of a JSON text; NULL unless the text is one complete value and nothing else.
+
+    ``from_json`` ignores what follows a value.  As the first of two elements of a list, the
+    value has to be followed by the second.  Parts of another type than ``schema`` has are NULL.
+    """
+    values = F.from_json(F.concat(F.lit("["), _col(body), F.lit(",null]")), f"array<{schema}>")
+    return F.get(F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, F.get(found, 0))), 0)
 
 
 def normalize_label(c: ColumnOrName) -> Column:

@@ -220,6 +220,7 @@ def price_matrix_rows(files: DataFrame) -> DataFrame:
     values = (
         named.withColumn("_year", year)
         .where((F.col("name") != "Year") & F.col("number").isNotNull() & F.col("_year").isNotNull())
+        .where(F.col("_year").between(1, 9999))
         .withColumn("month", month_key(F.make_date(F.floor("_year").cast("int"), month_no.cast("int"), F.lit(1))))
     )
     return values.groupBy("file_id", "panel_id", "month").agg(F.max_by("number", "row").alias("us_cpi"))

@@ -20,22 +20,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablero.functions import month_key, order_key, parse_iso_date, parse_number
+from tablero.functions import month_key, order_key, parse_iso_date, parse_json, parse_number
+from tablero.operators.joins import materialize
 
 PAGE_SIZE = 3000
 MAX_RECORDS = 15000
 PAGE_KEYS = ("panel_id", "series_id")
 
-PAGE_BODY_SCHEMA = (
-    "struct<results:array<struct<detalle:array<struct<fecha:string,valor:string>>>>,"
-    "_corrupt:string>"
-)
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+PAGE_BODY_SCHEMA = "struct<results:array<struct<detalle:array<struct<fecha:string,valor:string>>>>>"
 
 
 def parse_page_body(body: Column) -> Column:
-    """Parse a page body; the ``_corrupt`` field is set when it is not valid JSON."""
-    return F.from_json(body, PAGE_BODY_SCHEMA, _JSON_OPTIONS)
+    """A parsed page body, NULL when it is not a JSON object."""
+    return parse_json(body, PAGE_BODY_SCHEMA)
 
 
 def page_is_usable(status: Column, parsed: Column) -> Column:
@@ -43,7 +40,6 @@ def page_is_usable(status: Column, parsed: Column) -> Column:
     return (
         F.coalesce(status == 200, F.lit(False))
         & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
         & parsed["results"].isNotNull()
     )
 
@@ -102,8 +98,9 @@ def monthly_page_values(
     """``keys, month, value``: per month the non-null value with the latest date in the assembled records.
 
     The same as reducing :func:`assemble_pages` by month, but each page is reduced to its
-    months inside the scan task, and only those few rows are shuffled.  A page that the
-    cap cuts short, which takes one with more than ``page_size`` records, is read again.
+    months inside the scan task, and only those few rows are stored and shuffled.  A page
+    that the cap cuts short, which takes one with more than ``page_size`` records, has to be
+    read again; without such pages, nothing is.
     """
     keys = list(keys)
     version = [*keys, "offset", "fetched_at", "_h"]
@@ -121,9 +118,10 @@ def monthly_page_values(
     listed = F.when(F.col("_usable"), F.array_append("records", F.lit(None)))
     exploded = parsed.select(*version, F.size("records").cast("long").alias("n"), F.posexplode(listed).alias("_pos", "_rec"))
     reduced = by_month(exploded, [*version, "n"])
+    months = materialize(reduced)
 
     newest = F.max(F.struct("fetched_at", "_h")).over(Window.partitionBy(*keys, "offset"))
-    current = reduced.withColumn("_newest", newest).where(F.struct("fetched_at", "_h") == F.col("_newest"))
+    current = months.withColumn("_newest", newest).where(F.struct("fetched_at", "_h") == F.col("_newest"))
     landed = F.collect_set(F.struct("offset", "n")).over(Window.partitionBy(*keys))
     used = (
         current.withColumn("_prefix", _used_prefix(landed, page_size, max_records))
@@ -135,14 +133,15 @@ def monthly_page_values(
         .withColumn("_cut", F.coalesce(F.col("_take") < F.col("n"), F.lit(False)))
     )
     cut = used.where("_cut").select(*version, "_take").distinct()
-    again = (
-        parsed.join(cut, version)
-        .select(*version, "_take", F.posexplode("records").alias("_pos", "_rec"))
-        .where(F.col("_pos") < F.col("_take"))
-    )
     values = used.where(~F.col("_cut")).select(*keys, "month", "value", "_at")
-    values = values.unionByName(by_month(again, keys)).where(F.col("month").isNotNull())
-    return values.groupBy(*keys, "month").agg(F.max_by("value", "_at").alias("value"))
+    if months is reduced or not cut.isEmpty():
+        again = (
+            parsed.join(cut, version)
+            .select(*version, "_take", F.posexplode("records").alias("_pos", "_rec"))
+            .where(F.col("_pos") < F.col("_take"))
+        )
+        values = values.unionByName(by_month(again, keys))
+    return values.where(F.col("month").isNotNull()).groupBy(*keys, "month").agg(F.max_by("value", "_at").alias("value"))
 
 
 def assemble_pages(

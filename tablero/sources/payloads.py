@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablero.functions import parse_json
+
 QUOTE_FEEDS = ("quote_mep", "quote_blue", "quote_ccl")
 RISK_FEED = "country_risk"
 POLICY_FEED = "policy_rate"
@@ -30,10 +32,7 @@ FEED_COLUMNS = {
 
 RECORDS_SCHEMA = "array<struct<fecha:string,venta:string,valor:string>>"
 ROWS_SCHEMA = "array<array<string>>"
-ENVELOPE_SCHEMA = (
-    "struct<refRates:array<struct<effectiveDate:string,percentRate:string>>,_corrupt:string>"
-)
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+ENVELOPE_SCHEMA = "struct<refRates:array<struct<effectiveDate:string,percentRate:string>>>"
 
 
 def _starts_array(body: Column) -> Column:
@@ -56,18 +55,17 @@ def header_value_name(feed: Column) -> Column:
 
 def parse_records(body: Column) -> Column:
     """A JSON array of objects, NULL if the body is anything else."""
-    return F.when(_starts_array(body), F.from_json(body, RECORDS_SCHEMA))
+    return F.when(_starts_array(body), parse_json(body, RECORDS_SCHEMA))
 
 
 def parse_rows(body: Column) -> Column:
     """A JSON array of arrays of text, NULL if the body is anything else."""
-    return F.when(_starts_array(body), F.from_json(body, ROWS_SCHEMA))
+    return F.when(_starts_array(body), parse_json(body, ROWS_SCHEMA))
 
 
 def parse_envelope(body: Column) -> Column:
     """The ``refRates`` list of an object body; NULL unless the body is an object."""
-    parsed = F.from_json(body, ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    return F.when(_starts_object(body) & parsed["_corrupt"].isNull(), parsed["refRates"])
+    return F.when(_starts_object(body), parse_json(body, ENVELOPE_SCHEMA)["refRates"])
 
 
 def with_parsed(deliveries: DataFrame) -> DataFrame:

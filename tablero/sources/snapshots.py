@@ -12,25 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.functions import month_key, nan_to_null, parse_iso_date, parse_month_or_date, parse_number
+from tablero.functions import month_key, nan_to_null, parse_iso_date, parse_json, parse_month_or_date, parse_number
 
-SNAPSHOT_SCHEMA = (
-    "struct<mensual:map<string,array<string>>,diario:map<string,array<string>>,_corrupt:string>"
-)
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+SNAPSHOT_SCHEMA = "struct<mensual:map<string,array<string>>,diario:map<string,array<string>>>"
 GRAINS = (("mensual", "month"), ("diario", "day"))
 BARE_NAN = '"NaN"'
 
 
 def parse_snapshot(body: Column) -> Column:
-    return F.from_json(body, SNAPSHOT_SCHEMA, _JSON_OPTIONS)
+    return parse_json(body, SNAPSHOT_SCHEMA)
 
 
 def snapshot_readable(parsed: Column, body: Column) -> Column:
     """The body parses as a JSON object (bare NaN tokens allowed)."""
-    return (
-        body.rlike(r"^\s*\{") & parsed.isNotNull() & parsed["_corrupt"].isNull()
-    )
+    return body.rlike(r"^\s*\{") & parsed.isNotNull()
 
 
 def snapshot_period(grain: Column, text: Column) -> Column:
