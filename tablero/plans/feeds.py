@@ -1,14 +1,12 @@
 """Quote, country-risk and policy-rate feeds from landed deliveries.
 
-Failover is decided per panel and feed on a light projection of the deliveries
-(health flags, no records), then only deliveries of the chosen source are
-exploded.  Daily reduction and the three-quote alignment are a single grouped
-aggregation keyed by (panel, date), with map-side partial aggregation.
+Deliveries of all sources are reduced to dated values in one pass.  Failover is then
+decided per panel and feed among those few rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.functions import month_key, parse_dmy_date, parse_iso_date, parse_locale_number, parse_number
@@ -55,26 +53,23 @@ def source_choice(payloads: DataFrame) -> DataFrame:
     return choose_source(payloads, ["panel_id", "feed"])
 
 
-def chosen_records(payloads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
-    """Typed records of the chosen source per panel and feed, with valid dates.
+def dated_values(payloads: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """``panel_id, feed, priority, fecha, value``: the value of each date by every source.
 
-    Returns ``panel_id, feed, fetched_at, payload_id, ord, fecha, value``.
-    Primary records keep NULL values; fallback rows whose date or value does not
-    parse are dropped.
+    Each body is parsed once, and its records are reduced to one value a date in the scan
+    tasks.  A record without a usable date, or a fallback row whose value does not parse,
+    counts for a null date: it only shows that the source delivered.
     """
-    feed_rows = payloads.where(F.col("feed").isin(*feeds))
-    choice = source_choice(feed_rows).where(F.col("used") != "none").select("panel_id", "feed", "priority")
-    chosen = feed_rows.join(choice, ["panel_id", "feed", "priority"], "left_semi")
-    recs = decode_any(chosen, list(CARRY), healthy_only=True)
+    recs = decode_any(payloads.where(F.col("feed").isin(*feeds)), [*CARRY, "priority"], healthy_only=True)
     is_fallback = F.col("source") == "fallback"
-    typed = recs.select(
-        *CARRY,
-        "ord",
-        F.when(is_fallback, parse_dmy_date("fecha_text")).otherwise(parse_iso_date("fecha_text")).alias("fecha"),
-        F.when(is_fallback, parse_locale_number("value_text")).otherwise(parse_number("value_text")).alias("value"),
+    value = F.when(is_fallback, parse_locale_number("value_text")).otherwise(parse_number("value_text"))
+    fecha = F.when(is_fallback, parse_dmy_date("fecha_text")).otherwise(parse_iso_date("fecha_text"))
+    typed = recs.select(*CARRY, "priority", "ord", value.alias("value"), fecha.alias("fecha"))
+    usable = ~is_fallback | F.col("value").isNotNull()
+    order = delivery_order(F.col("fetched_at"), F.col("payload_id"), F.col("value"), F.col("ord"))
+    return typed.groupBy("panel_id", "feed", "priority", F.when(usable, F.col("fecha")).alias("fecha")).agg(
+        F.max_by("value", order).alias("value")
     )
-    # Fallback rows whose value does not parse are dropped; primary rows keep NULLs.
-    return typed.where(F.col("fecha").isNotNull() & (~is_fallback | F.col("value").isNotNull()))
 
 
 def delivery_order(fetched_at: Column, payload_id: Column, value: Column, ord_: Column) -> Column:
@@ -85,19 +80,23 @@ def delivery_order(fetched_at: Column, payload_id: Column, value: Column, ord_:
 def daily_feed_values(payloads: DataFrame, feeds: tuple[str, ...], presence: bool = False) -> DataFrame:
     """``panel_id, fecha`` and one column per feed (see ``FEED_COLUMNS``).
 
+    For each panel and feed, only the most preferred source with a healthy delivery counts.
+    It is chosen among the dated values, of which a source has one a day.
+
     With ``presence=True`` a boolean ``_has_<column>`` per feed tells whether the
     feed has a record on that date, so several feeds can share one pass and
     still be split into their own rows.
     """
-    recs = chosen_records(payloads, feeds)
-    order = delivery_order(F.col("fetched_at"), F.col("payload_id"), F.col("value"), F.col("ord"))
+    preferred = F.min("priority").over(Window.partitionBy("panel_id", "feed"))
+    values = dated_values(payloads, feeds).withColumn("_preferred", preferred)
+    chosen = values.where((F.col("priority") == F.col("_preferred")) & F.col("fecha").isNotNull())
     aggs = []
     for feed in feeds:
         mine = F.col("feed") == feed
-        aggs.append(F.max_by(F.when(mine, F.col("value")), F.when(mine, order)).alias(FEED_COLUMNS[feed]))
+        aggs.append(F.max(F.when(mine, F.col("value"))).alias(FEED_COLUMNS[feed]))
         if presence:
             aggs.append(F.max(mine).alias("_has_" + FEED_COLUMNS[feed]))
-    return recs.groupBy("panel_id", "fecha").agg(*aggs)
+    return chosen.groupBy("panel_id", "fecha").agg(*aggs)
 
 
 def policy_rate_daily(payloads: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def monthly_sources(spark: SparkSession, root: str, state: DataFrame | None = No
         "panel_id", "month", F.col("series").alias("measure"), "value"
     )
     # Quotes and risk share one pass over the deliveries; each keeps its own rows.
-    delivered = daily_feed_values(t.feed_payloads, QUOTE_FEEDS + (RISK_FEED,), presence=True)
+    delivered = materialize(daily_feed_values(t.feed_payloads, QUOTE_FEEDS + (RISK_FEED,), presence=True))
     has_quote = F.col("_has_dolar_mep") | F.col("_has_dolar_blue") | F.col("_has_dolar_ccl")
     quotes = to_monthly(delivered.where(has_quote), QUOTE_COLUMNS)
     risk = to_monthly(delivered.where(F.col("_has_riesgo_pais")), ["riesgo_pais"])
@@ -140,7 +140,7 @@ def merge_with_state(sources: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merged_monthly(spark: SparkSession, root: str) -> DataFrame:
-    state = state_rows(Landing(spark, root).snapshots)
+    state = materialize(state_rows(Landing(spark, root).snapshots))
     return merge_with_state(monthly_sources(spark, root, state), stored_nominal(state))
 
 
@@ -334,7 +334,7 @@ def panel_month_gaps(spark: SparkSession, root: str) -> DataFrame:
 def revision_audit(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cells where newly landed data disagrees with the stored state."""
     t = Landing(spark, root)
-    state = state_rows(t.snapshots)
+    state = materialize(state_rows(t.snapshots))
     new = grid_of(monthly_sources(spark, root, state)).where(F.col("value").isNotNull())
     stored = stored_nominal(state).where(F.col("value").isNotNull())
     j = new.withColumnRenamed("value", "new").join(
@@ -381,8 +381,8 @@ def expectation_accuracy(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def monthly_panel_of(spark: SparkSession, root: str) -> DataFrame:
-    """The wide monthly panel, newest 600 months.
+def monthly_panel_of(spark: SparkSession, root: str, merged: DataFrame | None = None) -> DataFrame:
+    """The wide monthly panel, newest 600 months; ``merged`` has the observations where they are at hand.
 
     Columns: ``panel_id, month``; every base measure (real terms for deflated
     measures, as published); ``<m>_corriente`` nominal copies of deflated
@@ -394,7 +394,7 @@ def monthly_panel_of(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Landing(spark, root)
     catalog = t.series_catalog
-    filled = filled_monthly(spark, root)
+    filled = filled_of(merged_monthly(spark, root) if merged is None else merged)
     usd, ars = usd_measures(catalog), ars_measures(catalog)
     base = sorted(
         set(catalog_names(catalog, "month"))

@@ -15,14 +15,22 @@ LANDING_TABLES = (
 
 
 class Landing:
-    """Reads the landing tables stored as ``<root>/<name>.parquet``."""
+    """Reads the landing tables stored as ``<root>/<name>.parquet``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``panels`` (``panel_id``), only rows of those panels.  Every job takes a ``Landing``
+    in place of a folder, and then works on what it reads.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | Landing, panels: DataFrame | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.root if isinstance(root, Landing) else root.rstrip("/")
+        self.panels = root.panels if isinstance(root, Landing) else panels
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        rows = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        if self.panels is None or "panel_id" not in rows.columns:
+            return rows
+        return rows.join(self.panels, "panel_id", "left_semi")
 
     @property
     def series_catalog(self) -> DataFrame:
