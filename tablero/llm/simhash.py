@@ -7,7 +7,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablero.llm.graph import connected_components
@@ -112,27 +112,17 @@ def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the least id.
 
-    All columns stay.  Of rows that share the kept id, the first by text stays.  A row
-    without an id stays only if its group has no id at all and its text has the least hash.
+    All columns stay.  Of several texts with that id in one group, the one with the least hash
+    stays; unrelated texts that share an id are in different groups, and each stays.  A group
+    without any id keeps the text with the least hash.
     """
     text_hash = F.xxhash64("text").alias("text_hash")
     rows = stored(docs.select("doc_id", text_hash, fingerprint("text", shingle_words).alias("fingerprint")))
-    groups = stored(_grouped(rows, max_bits))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"))
-    order = Window.partitionBy("row_id").orderBy("row.text")
-    kept = (
-        packed.where("row_id is not null")
-        .join(first, F.col("row_id") == F.col("kept_id"), "left_semi")
-        .withColumn("n", F.row_number().over(order))
-        .where("n = 1")
-    )
-    least = groups.where("component_id is null").groupBy("root").agg(F.min("text_hash").alias("text_hash"))
-    unnamed = (
-        packed.where("row_id is null")
-        .withColumn("text_hash", F.xxhash64("row.text"))
-        .join(least, "text_hash", "left_semi")
-        .groupBy("text_hash")
-        .agg(F.first("row").alias("row"))
-    )
-    return kept.select("row.*").union(unnamed.select("row.*"))
+    groups = _grouped(rows, max_bits)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = stored(groups.groupBy("root").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.text_hash"))
+    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_hash") == F.col("text_hash"))
+    found = packed.join(kept, same, "left_semi")
+    # Copies of the kept row collapse in the tasks that read them.
+    return found.groupBy("row_id", "row_hash").agg(F.first("row").alias("row")).select("row.*")

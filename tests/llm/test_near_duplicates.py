@@ -77,3 +77,9 @@ def test_one_document_of_a_group_without_ids_stays(spark):
     rows = [(None, prose(1, 90))] * 3 + [(None, prose(2, 90)), (5, prose(3, 90)), (None, prose(3, 90))]
     got = one_per_group(documents(spark, rows)).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in got) == sorted([("5", prose(3, 90)), ("None", prose(1, 90)), ("None", prose(2, 90))])
+
+
+def test_unrelated_texts_that_share_an_id_all_stay(spark):
+    a, b = prose(1, 90), prose(2, 90)
+    got = one_per_group(documents(spark, [(5, a), (5, b), (7, a), (5, b)])).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == sorted([(5, a), (5, b)])
