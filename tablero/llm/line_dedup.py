@@ -23,8 +23,8 @@ def lines_of(text: Column | str) -> Column:
 
 
 def words_of(line: Column) -> Column:
-    """The words of a line, split at single spaces; a doubled space adds an empty word."""
-    return F.split(F.regexp_replace(line, BLANKS, " "), " ")
+    """The words of a line, whatever white space stands between or around them."""
+    return F.array_remove(F.split(F.regexp_replace(line, BLANKS, " "), " "), "")
 
 
 def rarity_ranks(lines: DataFrame) -> Column:
