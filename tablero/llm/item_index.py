@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -21,14 +21,20 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(PLAIN).split()
 
 
+def whole_score(item: int, scores: dict[bytes, float]) -> float:
+    """An item's score for its own text."""
+    return sum(scores.values())
+
+
 class ItemIndex:
     """Inverted lists of items by word.
 
-    A word's weight for an item is its BM25 score divided by the item's score for its own
-    text, so a passage that holds a whole item scores 1.
+    A word's weight for an item is its BM25 score divided by the item's ``goal``, which is
+    given the item's number and the scores of its words.  So a passage that reaches the goal
+    scores 1; unless another one is given, it has to hold the whole item.
     """
 
-    def __init__(self, items: Iterable[list[bytes]]):
+    def __init__(self, items: Iterable[list[bytes]], goal: Callable[[int, dict[bytes, float]], float] = whole_score):
         counts = [Counter(words) for words in items]
         self.sizes = sizes = np.array([max(1, c.total()) for c in counts])
         holders = Counter(word for c in counts for word in c)
@@ -39,7 +45,7 @@ class ItemIndex:
         for item, c in enumerate(counts):
             norm = K1 * (1 - B + B * sizes[item] / sizes.mean())
             scores = {w: idf[w] * n * (K1 + 1) / (n + norm) for w, n in c.items()}
-            whole, group = sum(scores.values()), item * GROUPS // len(counts)
+            whole, group = goal(item, scores), item * GROUPS // len(counts)
             for word, score in scores.items():
                 term = self.terms[word]
                 lists[term].append((item, score / whole))

@@ -1,4 +1,4 @@
-"""An interpolated Kneser-Ney model of word n-grams, counted, joined and applied in Spark.
+"""An interpolated modified Kneser-Ney model of word n-grams, counted, joined and applied in Spark.
 
 The model is a table with a row for each n-gram of the texts it is trained on, however many
 there are.  A text's log probability is a sum over its n-grams: each has a weight for what
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.llm.storage import stored
+from tablero.llm.storage import scratch, stored
 from tablero.llm.text_statistics import words_of
 
 ORDER = 3
@@ -77,39 +77,49 @@ def train(texts: DataFrame) -> Model:
     """The model of all rows of ``texts`` (``text``).
 
     The highest order uses counts; each lower one counts the different words that come
-    before an n-gram, and one for an n-gram that only starts texts.
+    before an n-gram, and one for an n-gram that only starts texts.  Every order takes
+    discounts of its own off counts of one, of two and of more.
     """
-    counted = stored(count_grams(texts))
-    levels = [counted.where(F.col("size") == ORDER)]
-    for size in range(ORDER - 1, 0, -1):
-        before = levels[-1].groupBy(F.col("ending").alias("gram")).agg(F.count("*").alias("before"))
-        level = counted.where(F.col("size") == size).join(before, "gram", "left")
-        levels.append(stored(level.withColumn("n", F.coalesce("before", F.lit(1))).drop("before")))
-    words = levels.pop()
-    discount = _discount(words)
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    unseen = (discount * kinds / total if total else 1.0) / (kinds + 1)
-    lower = words.select("gram", ((F.col("n") - discount) / F.lit(max(total, 1)) + unseen).alias("p"))
-    weights = lower.select("gram", F.log2(F.col("p") / unseen).alias("weight"))
-    for level in reversed(levels):
-        discount = _discount(level)
-        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.count("*") * discount / F.sum("n")).alias("rest"))
-        rest = F.col("rest") * F.col("p")
-        seen = stored(
-            level.join(contexts, "context")
-            .join(lower.withColumnRenamed("gram", "ending"), "ending")
-            .select("gram", ((F.col("n") - discount) / F.col("total") + rest).alias("p"), rest.alias("else"))
-        )
-        weights = weights.union(seen.select("gram", F.log2(F.col("p") / F.col("else"))))
-        weights = weights.union(contexts.select("context", F.log2("rest")))
-        lower = seen.select("gram", "p")
-    return Model(stored(weights.groupBy("gram").agg(F.sum("weight").alias("weight"))), float(np.log2(unseen)))
-
-
-def _discount(level: DataFrame) -> float:
-    """What is taken off each count for words that never followed."""
-    once, twice = level.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+    with scratch(texts.sparkSession) as keep:
+        counted = keep(count_grams(texts))
+        levels = [counted.where(F.col("size") == ORDER)]
+        for size in range(ORDER - 1, 0, -1):
+            before = levels[-1].groupBy(F.col("ending").alias("gram")).agg(F.count("*").alias("before"))
+            level = counted.where(F.col("size") == size).join(before, "gram", "left")
+            levels.append(keep(level.withColumn("n", F.coalesce("before", F.lit(1))).drop("before")))
+        words = levels.pop()
+        discount = _discount(words)
+        total, kinds, taken = (x or 0 for x in words.agg(F.sum("n"), F.count("*"), F.sum(discount)).first())
+        unseen = (taken / total if total else 1.0) / (kinds + 1)
+        lower = words.select("gram", ((F.col("n") - discount) / F.lit(max(total, 1)) + unseen).alias("p"))
+        weights = lower.select("gram", F.log2(F.col("p") / unseen).alias("weight"))
+        for level in reversed(levels):
+            discount = _discount(level)
+            contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("rest"))
+            rest = F.col("rest") * F.col("p")
+            seen = keep(
+                level.join(contexts, "context")
+                .join(lower.withColumnRenamed("gram", "ending"), "ending")
+                .select("gram", ((F.col("n") - discount) / F.col("total") + rest).alias("p"), rest.alias("else"))
+            )
+            weights = weights.union(seen.select("gram", F.log2(F.col("p") / F.col("else"))))
+            weights = weights.union(contexts.select("context", F.log2("rest")))
+            lower = seen.select("gram", "p")
+        return Model(stored(weights.groupBy("gram").agg(F.sum("weight").alias("weight"))), float(np.log2(unseen)))
+
+
+def _discount(level: DataFrame) -> Column:
+    """What is taken off a count ``n`` for words that never followed.
+
+    It is estimated from how many n-grams have each low count, or half the count where one of
+    these numbers is zero, as in very small texts.
+    """
+    seen = level.agg(*(F.count_if(F.col("n") == n) for n in range(1, 5))).first()
+    one, two, more = 0.5, 1.0, 1.5
+    if all(seen[:3]):
+        share = seen[0] / (seen[0] + 2 * seen[1])
+        one, two, more = (min(n - 0.05, max(0.1, n - (n + 1) * share * seen[n] / seen[n - 1])) for n in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
 def text_key(text: str = "text") -> Column:
