@@ -20,6 +20,7 @@ import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -40,6 +41,8 @@ _REF = re.compile(r"^([A-Z]+)(\d+)$")
 Cell = tuple[int, int, str | None, float | None]
 # Cells that leave the decoder at a time.
 BATCH_CELLS = 50_000
+# Cells of one sheet that are kept in memory.
+HELD_CELLS = 200_000
 
 
 class WorkbookError(Exception):
@@ -88,35 +91,41 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return posixpath.normpath(posixpath.join("xl", target))
 
 
-def read_first_sheet(content: bytes) -> list[Cell]:
+def read_first_sheet(content: bytes) -> Iterator[Cell]:
     """Non-empty cells of the first sheet as ``(row, col, text, number)``.
 
     Raises :class:`WorkbookError` for content that can't be read to its end, whatever is
-    wrong with it, so that one damaged file never stops the files beside it.
+    wrong with it and before the first cell, so that one damaged file never stops the files
+    beside it or leaves half a sheet.  No more than ``HELD_CELLS`` cells are kept in memory:
+    a larger sheet is read to its end once to see that it can be, and then again.
     """
     try:
-        return _read_cells(content)
+        cells = _read_cells(content)
+        held = list(islice(cells, HELD_CELLS))
+        complete = len(held) < HELD_CELLS or sum(1 for _ in cells) == 0
     except WorkbookError:
         raise
     except Exception as e:
         raise WorkbookError(type(e).__name__) from e
+    return iter(held) if complete else _read_cells(content)
 
 
-def _read_cells(content: bytes) -> list[Cell]:
+def _read_cells(content: bytes) -> Iterator[Cell]:
     z = zipfile.ZipFile(io.BytesIO(content))
     sheet_path = _first_sheet_path(z)
     shared: list[str] = []
     if "xl/sharedStrings.xml" in z.namelist():
         sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
         shared = [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
-    sheet = ET.fromstring(z.read(sheet_path))
+    with z.open(sheet_path) as sheet:
+        rows = (node for _, node in ET.iterparse(sheet) if node.tag == f"{_MAIN}row")
+        yield from _row_cells(rows, shared)
 
-    cells = []
-    data = sheet.find(f"{_MAIN}sheetData")
-    if data is None:
-        return cells
+
+def _row_cells(rows: Iterator[ET.Element], shared: list[str]) -> Iterator[Cell]:
+    """The cells of each row; a row's XML is dropped once they are read."""
     row_no = 0
-    for row in data.iter(f"{_MAIN}row"):
+    for row in rows:
         r_attr = row.get("r")
         row_no = int(r_attr) if r_attr else row_no + 1
         col_no = 0
@@ -146,8 +155,8 @@ def _read_cells(content: bytes) -> list[Cell]:
                     text = v.text
             if number is None and (text is None or text == ""):
                 continue
-            cells.append((row_no, col_no, text, number))
-    return cells
+            yield row_no, col_no, text, number
+        row.clear()
 
 
 def _decode_batches(carry: tuple[str, ...]):
@@ -157,12 +166,12 @@ def _decode_batches(carry: tuple[str, ...]):
             for i in range(batch.num_rows):
                 (file,) = batch.slice(i, 1).to_pylist()
                 try:
-                    cells = [(0, 0, None, 1.0)] + read_first_sheet(file["content"])
+                    cells = chain([(0, 0, None, 1.0)], read_first_sheet(file["content"]))
                 except WorkbookError as e:
-                    cells = [(0, 0, f"unreadable workbook: {e}", 0.0)]
+                    cells = iter([(0, 0, f"unreadable workbook: {e}", 0.0)])
                 head = (file["file_id"], *(file[k] for k in carry))
-                for start in range(0, len(cells), BATCH_CELLS):
-                    rows += [head + cell for cell in cells[start : start + BATCH_CELLS]]
+                while part := [head + cell for cell in islice(cells, BATCH_CELLS)]:
+                    rows += part
                     if len(rows) >= BATCH_CELLS:
                         yield _cell_batch(rows, carry)
                         rows = []

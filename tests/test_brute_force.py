@@ -203,7 +203,7 @@ def sheet(content):
     from tablero.sources.workbooks import WorkbookError, read_first_sheet
 
     try:
-        return read_first_sheet(content)
+        return list(read_first_sheet(content))
     except WorkbookError:
         return None
 
