@@ -56,7 +56,8 @@ def monthly_sources(spark: SparkSession, root: str, state: DataFrame | None = No
     """
     t = Landing(spark, root)
     state = state_rows(t.snapshots) if state is None else state
-    catalog = monthly_series(t.series_pages, t.series_catalog).select(
+    summaries = t.table("page_months") if "page_months" in t.tables else None
+    catalog = monthly_series(t.series_pages, t.series_catalog, summaries).select(
         "panel_id", "month", F.col("series").alias("measure"), "value"
     )
     # Quotes and risk share one pass over the deliveries; each keeps its own rows.

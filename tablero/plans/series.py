@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import month_key, order_key
 from tablero.operators.resample import last_non_null
-from tablero.sources.pages import assemble_pages, monthly_page_values, page_status, typed_records
+from tablero.sources.pages import assemble_pages, monthly_page_values, months_of_summaries, page_status, typed_records
 from tablero.tables import Landing
 
 # Series id of the intraday wholesale exchange rate, the heaviest series.
@@ -44,11 +44,19 @@ def catalogued_records(pages: DataFrame, catalog: DataFrame, grain: str) -> Data
     )
 
 
-def monthly_series(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``panel_id, series, month, value``: the non-null value with the latest date."""
+def monthly_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pages of the series catalogued by month, so that others are never parsed."""
+    return pages.join(catalog_for_grain(catalog, "month").select("series_id"), "series_id", "left_semi")
+
+
+def monthly_series(pages: DataFrame, catalog: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+    """``panel_id, series, month, value``: the non-null value with the latest date.
+
+    With ``summaries`` of all pages (see ``summarize_pages``), the pages aren't parsed.
+    """
     dim = catalog_for_grain(catalog, "month").select("series_id", "series")
-    # Join before decoding so that pages of other series are never parsed.
-    values = monthly_page_values(pages.join(dim, "series_id", "left_semi"))
+    kept = monthly_pages(pages, catalog)
+    values = monthly_page_values(kept) if summaries is None else months_of_summaries(summaries, kept)
     return values.join(dim, "series_id").select("panel_id", "series", "month", "value")
 
 

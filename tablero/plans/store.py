@@ -5,9 +5,11 @@ have rows in them, and writes their observations and documents to a folder of it
 
     <folder>/commits/<run>          the landed files of the run, written last
     <folder>/panels/run=<run>       which panels the run has rebuilt
+    <folder>/page_months/run=<run>  newly landed pages of monthly series, each reduced to its months
     <folder>/observations/run=<run> their monthly and daily observations
     <folder>/documents/run=<run>    a text file for each of them
 
+A page is parsed only by the run that first sees its file; later ones use what it left.
 Readers take every panel from the latest run that has a commit.  So all panels of a run
 become visible at once, and one that broke off leaves no trace in what is read.
 """
@@ -25,6 +27,8 @@ from tablero.operators.joins import materialize
 from tablero.plans.daily import daily_panel_of, merged_daily
 from tablero.plans.monthly import is_derived, merged_monthly, monthly_panel_of
 from tablero.plans.refresh import export_documents
+from tablero.plans.series import monthly_pages
+from tablero.sources.pages import summarize_pages
 from tablero.streaming.upsert import checkpoint_root
 from tablero.tables import Landing
 
@@ -89,6 +93,21 @@ class PanelStore:
             return landed
         return {name: new for name, files in landed.items() if (new := [f for f in files if f not in seen[name]])}
 
+    def _page_months(self, root: str, run: int, files: dict[str, list[str]]) -> DataFrame:
+        """Summaries of all landed pages of monthly series, after adding those in new ``files``."""
+        landing = Landing(self.spark, root)
+        new = files.get("series_pages")
+        pages = self.spark.read.parquet(*new) if new else landing.series_pages.where("false")
+        months = summarize_pages(monthly_pages(pages, landing.series_catalog))
+        months.write.parquet(f"{self.folder}/page_months/run={run}")
+        runs = [run]
+        if not set(files) & set(SHARED):
+            for commit in reversed(self.commits()):
+                runs.append(commit["run"])
+                if set(commit["files"]) & set(SHARED):  # it has read all pages that had landed
+                    break
+        return self.spark.read.schema(months.schema).parquet(*(f"{self.folder}/page_months/run={r}" for r in runs))
+
     def refresh(self, root: str, run: int | None = None) -> int:
         """Rebuild the panels that new files have rows of; returns how many there are.
 
@@ -108,7 +127,8 @@ class PanelStore:
         touched = touched.where("panel_id is not null").distinct()
         touched.write.parquet(f"{self.folder}/panels/run={run}")
         touched = self.spark.read.schema("panel_id string").parquet(f"{self.folder}/panels/run={run}")
-        landing = Landing(self.spark, root, touched)
+        months = self._page_months(root, run, files)
+        landing = Landing(self.spark, root, touched, {"page_months": months})
         merged = materialize(merged_monthly(self.spark, landing))
         observations_of(merged, merged_daily(landing)).write.parquet(f"{self.folder}/observations/run={run}")
         documents = export_documents(monthly_panel_of(self.spark, landing, merged), daily_panel_of(landing))

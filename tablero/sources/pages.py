@@ -26,6 +26,8 @@ from tablero.operators.joins import materialize
 PAGE_SIZE = 3000
 MAX_RECORDS = 15000
 PAGE_KEYS = ("panel_id", "series_id")
+# What tells a landed page from others of its series, and from earlier versions of itself.
+VERSION = ("offset", "fetched_at", "_h")
 
 PAGE_BODY_SCHEMA = "struct<results:array<struct<detalle:array<struct<fecha:string,valor:string>>>>>"
 
@@ -89,39 +91,53 @@ def _used_prefix(pages: Column, page_size: int, max_records: int) -> Column:
     return F.aggregate(F.array_sort(pages), start, step)
 
 
-def monthly_page_values(
+def _by_month(records: DataFrame, group: list[str]) -> DataFrame:
+    """``group, month, value, _at``: the non-null value with the latest date, and its place in time and order."""
+    fecha = parse_iso_date("_rec.fecha")
+    typed = records.withColumns(
+        {"month": month_key(fecha), "value": parse_number("_rec.valor"), "_at": order_key(fecha, F.col("offset") + F.col("_pos"))}
+    )
+    known = F.when(F.col("value").isNotNull(), F.col("_at"))
+    return typed.groupBy(*group, "month").agg(F.max_by("value", known).alias("value"), F.max(known).alias("_at"))
+
+
+def summarize_pages(
     pages: DataFrame,
     keys: Sequence[str] = PAGE_KEYS,
     page_size: int = PAGE_SIZE,
     max_records: int = MAX_RECORDS,
 ) -> DataFrame:
-    """``keys, month, value``: per month the non-null value with the latest date in the assembled records.
+    """Each usable page by month: ``keys, offset, fetched_at, _h, n, month, value, _at``.
 
-    The same as reducing :func:`assemble_pages` by month, but each page is reduced to its
-    months inside the scan task, and only those few rows are stored and shuffled.  A page
-    that the cap cuts short, which takes one with more than ``page_size`` records, has to be
-    read again; without such pages, nothing is.
+    ``n`` is the page's number of records and ``_h`` tells its versions apart.  A page depends
+    on no other one, so summaries can be kept and those of later pages added to them.
     """
     keys = list(keys)
-    version = [*keys, "offset", "fetched_at", "_h"]
+    # One more, empty record keeps a row for pages without any.
+    listed = F.when(F.col("_usable"), F.array_append("records", F.lit(None)))
+    size = F.size("records").cast("long").alias("n")
     parsed = _parsed_pages(pages, keys, page_size, max_records)
+    exploded = parsed.select(*keys, *VERSION, size, F.posexplode(listed).alias("_pos", "_rec"))
+    return _by_month(exploded, [*keys, *VERSION, "n"])
 
-    def by_month(records: DataFrame, group: list[str]) -> DataFrame:
-        fecha = parse_iso_date("_rec.fecha")
-        typed = records.withColumns(
-            {"month": month_key(fecha), "value": parse_number("_rec.valor"), "_at": order_key(fecha, F.col("offset") + F.col("_pos"))}
-        )
-        known = F.when(F.col("value").isNotNull(), F.col("_at"))
-        return typed.groupBy(*group, "month").agg(F.max_by("value", known).alias("value"), F.max(known).alias("_at"))
 
-    # One more, empty record keeps a row for pages without any.
-    listed = F.when(F.col("_usable"), F.array_append("records", F.lit(None)))
-    exploded = parsed.select(*version, F.size("records").cast("long").alias("n"), F.posexplode(listed).alias("_pos", "_rec"))
-    reduced = by_month(exploded, [*version, "n"])
-    months = materialize(reduced)
+def months_of_summaries(
+    summaries: DataFrame,
+    pages: DataFrame,
+    keys: Sequence[str] = PAGE_KEYS,
+    page_size: int = PAGE_SIZE,
+    max_records: int = MAX_RECORDS,
+    is_stored: bool = True,
+) -> DataFrame:
+    """``keys, month, value`` from the summaries of all ``pages``; repeated ones change nothing.
 
+    The latest version of each page counts.  ``pages`` are read only where the cap cuts a
+    page short, which takes one with more than ``page_size`` records.  Looking for such
+    pages beforehand pays only if the summaries are stored.
+    """
+    keys = list(keys)
     newest = F.max(F.struct("fetched_at", "_h")).over(Window.partitionBy(*keys, "offset"))
-    current = months.withColumn("_newest", newest).where(F.struct("fetched_at", "_h") == F.col("_newest"))
+    current = summaries.withColumn("_newest", newest).where(F.struct("fetched_at", "_h") == F.col("_newest"))
     landed = F.collect_set(F.struct("offset", "n")).over(Window.partitionBy(*keys))
     used = (
         current.withColumn("_prefix", _used_prefix(landed, page_size, max_records))
@@ -132,18 +148,35 @@ def monthly_page_values(
         )
         .withColumn("_cut", F.coalesce(F.col("_take") < F.col("n"), F.lit(False)))
     )
-    cut = used.where("_cut").select(*version, "_take").distinct()
+    cut = used.where("_cut").select(*keys, *VERSION, "_take").distinct()
     values = used.where(~F.col("_cut")).select(*keys, "month", "value", "_at")
-    if months is reduced or not cut.isEmpty():
+    if not is_stored or not cut.isEmpty():
         again = (
-            parsed.join(cut, version)
-            .select(*version, "_take", F.posexplode("records").alias("_pos", "_rec"))
+            _parsed_pages(pages, keys, page_size, max_records)
+            .join(cut, [*keys, *VERSION])
+            .select(*keys, *VERSION, "_take", F.posexplode("records").alias("_pos", "_rec"))
             .where(F.col("_pos") < F.col("_take"))
         )
-        values = values.unionByName(by_month(again, keys))
+        values = values.unionByName(_by_month(again, keys))
     return values.where(F.col("month").isNotNull()).groupBy(*keys, "month").agg(F.max_by("value", "_at").alias("value"))
 
 
+def monthly_page_values(
+    pages: DataFrame,
+    keys: Sequence[str] = PAGE_KEYS,
+    page_size: int = PAGE_SIZE,
+    max_records: int = MAX_RECORDS,
+) -> DataFrame:
+    """``keys, month, value``: per month the non-null value with the latest date in the assembled records.
+
+    The same as reducing :func:`assemble_pages` by month, but each page is reduced to its
+    months inside the scan task, and only those few rows are stored and shuffled.
+    """
+    reduced = summarize_pages(pages, keys, page_size, max_records)
+    months = materialize(reduced)
+    return months_of_summaries(months, pages, keys, page_size, max_records, months is not reduced)
+
+
 def assemble_pages(
     pages: DataFrame,
     keys: Sequence[str] = PAGE_KEYS,

@@ -59,6 +59,32 @@ def test_refreshes_equal_a_full_rebuild(spark, landing, scratch, monkeypatch):
     assert all({"mensual", "diario"} == set(json.loads(r["body"])) for r in after)
 
 
+def test_a_refresh_parses_new_pages_only(spark, landing, scratch, monkeypatch):
+    """A page that is delivered again with other values replaces the earlier one."""
+    root = f"{scratch}/landing"
+    for name in LANDING_TABLES:
+        Landing(spark, landing[0]).table(name).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    store = PanelStore(spark, f"{scratch}/store")
+    store.refresh(root)
+    before = rows(store.observations())
+    pages, monthly = Landing(spark, root).series_pages, Landing(spark, root).series_catalog.where("grain = 'month'")
+    again = pages.where("status = 200 and offset = 0 and panel_id like '%-b'").join(monthly, "series_id", "left_semi")
+    again = again.withColumns({"fetched_at": F.expr("fetched_at + interval 400 days"), "body": F.regexp_replace("body", r"(\d)\.(\d)", "$1$2")})
+    rest = again.select(pages.columns).collect()
+    spark.createDataFrame(rest, pages.schema).coalesce(1).write.mode("append").parquet(f"{root}/series_pages.parquet")
+    (new,) = store.landed_since(root)["series_pages"]
+
+    parsed = []
+    summarize = stores.summarize_pages
+    monkeypatch.setattr(stores, "summarize_pages", lambda pages: parsed.extend(pages.inputFiles()) or summarize(pages))
+    monkeypatch.setattr("tablero.plans.series.monthly_page_values", None)
+    assert store.refresh(root) == 1
+    monkeypatch.undo()
+    assert [f for f in parsed if "series_pages" in f] == [new]
+    after = rows(store.observations())
+    assert after != before and after == rows(observations_of(merged_monthly(spark, root), merged_daily(Landing(spark, root))))
+
+
 def test_a_changed_catalogue_concerns_all_panels(spark, landing, scratch):
     root = landing[0]
     store = PanelStore(spark, f"{scratch}/store")
