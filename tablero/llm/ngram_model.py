@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +26,18 @@ END = "\n"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Texts whose n-grams are counted at a time.
 SLICE = 500
-#: Buckets of n-grams whose rows are counted; one with over a ``FREQUENT``-th of all is dealt out to ``SALTS`` places.
-BUCKETS, FREQUENT, SALTS = 1 << 16, 2000, 16
+#: At most so many of the model's n-grams, the most frequent ones, are looked up in the tasks that read texts.
+FREQUENT = 1 << 20
+#: Bits of the map of known n-grams.
+KNOWN_BITS = 1 << 28
 
 
 @dataclass
 class Model:
-    """``weights`` has ``gram, weight``; ``unseen`` is the log2 probability of an unknown word."""
+    """``weights`` has ``gram, weight, n``; ``unseen`` is the log2 probability of an unknown word.
+
+    ``n`` tells frequent n-grams from rare ones.
+    """
 
     weights: DataFrame
     unseen: float
@@ -91,21 +97,22 @@ def train(texts: DataFrame) -> Model:
         discount = _discount(words)
         total, kinds, taken = (x or 0 for x in words.agg(F.sum("n"), F.count("*"), F.sum(discount)).first())
         unseen = (taken / total if total else 1.0) / (kinds + 1)
-        lower = words.select("gram", ((F.col("n") - discount) / F.lit(max(total, 1)) + unseen).alias("p"))
-        weights = lower.select("gram", F.log2(F.col("p") / unseen).alias("weight"))
+        lower = words.select("gram", ((F.col("n") - discount) / F.lit(max(total, 1)) + unseen).alias("p"), "n")
+        weights = lower.select("gram", F.log2(F.col("p") / unseen).alias("weight"), "n")
         for level in reversed(levels):
             discount = _discount(level)
             contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("rest"))
             rest = F.col("rest") * F.col("p")
             seen = keep(
                 level.join(contexts, "context")
-                .join(lower.withColumnRenamed("gram", "ending"), "ending")
-                .select("gram", ((F.col("n") - discount) / F.col("total") + rest).alias("p"), rest.alias("else"))
+                .join(lower.select(F.col("gram").alias("ending"), "p"), "ending")
+                .select("gram", ((F.col("n") - discount) / F.col("total") + rest).alias("p"), rest.alias("else"), level["n"])
             )
-            weights = weights.union(seen.select("gram", F.log2(F.col("p") / F.col("else"))))
-            weights = weights.union(contexts.select("context", F.log2("rest")))
+            weights = weights.union(seen.select("gram", F.log2(F.col("p") / F.col("else")), "n"))
+            weights = weights.union(contexts.select("context", F.log2("rest"), "total"))
             lower = seen.select("gram", "p")
-        return Model(stored(weights.groupBy("gram").agg(F.sum("weight").alias("weight"))), float(np.log2(unseen)))
+        merged = weights.groupBy("gram").agg(F.sum("weight").alias("weight"), F.max("n").alias("n"))
+        return Model(stored(merged), float(np.log2(unseen)))
 
 
 def _discount(level: DataFrame) -> Column:
@@ -127,29 +134,80 @@ def text_key(text: str = "text") -> Column:
     return F.when(F.length(text) > 0, F.xxhash64(text))
 
 
+@dataclass
+class Lookup:
+    """What the tasks that read texts know of a model.
+
+    ``grams`` are its most frequent n-grams in order, with their ``weights``; ``known`` has a
+    bit for each hash bucket that holds any n-gram of the model.
+    """
+
+    grams: np.ndarray
+    weights: np.ndarray
+    known: np.ndarray
+
+    def find(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each n-gram, 0 if it isn't frequent, and whether the model's table has to be asked for it."""
+        weight, rare = np.zeros(len(gram)), np.zeros(len(gram), bool)
+        bit = gram & (KNOWN_BITS - 1)
+        asked = np.flatnonzero(self.known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+        at = np.searchsorted(self.grams, gram[asked])
+        at[at == len(self.grams)] = 0
+        found = self.grams[at] == gram[asked] if len(self.grams) else np.zeros(len(asked), bool)
+        weight[asked[found]] = self.weights[at[found]]
+        rare[asked[~found]] = True
+        return weight, rare
+
+
+def lookup_of(weights: DataFrame) -> tuple[Lookup, Column]:
+    """The lookup for a model's ``weights``, and a condition for the rows that it leaves to a join.
+
+    Its size has a fixed bound.  A larger model only leaves more to the join.
+    """
+    level = F.floor(F.log2("n") * 4).cast("int")
+    least, n_rows = 1 << 30, 0
+    for row in weights.groupBy(level.alias("level")).count().sort(F.desc("level")).collect():
+        n_rows += row["count"]
+        if n_rows > FREQUENT:
+            break
+        least = row["level"]
+    frequent = weights.where(level >= least).select("gram", "weight").toArrow().sort_by("gram")
+    bit = F.col("gram").bitwiseAND(KNOWN_BITS - 1) + 1
+    parts = weights.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    known = np.zeros(KNOWN_BITS // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        known[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return Lookup(frequent["gram"].to_numpy(), frequent["weight"].to_numpy(), known), level < least
+
+
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
-    """``text_key, perplexity`` per word for each different text of ``docs`` (``text``) that isn't empty."""
+    """``text_key, perplexity`` per word for each different text of ``docs`` (``text``) that isn't empty.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The weights of frequent n-grams are added up where a text is read, so no frequent n-gram
+    is a key of the join.  N-grams that the model doesn't know add nothing and stay there too.
+    The others are joined with the model's table.
+    """
+    lookup, rare_rows = lookup_of(model.weights)
+    shared = docs.sparkSession.sparkContext.broadcast(lookup)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), SLICE):
-                part = batch.slice(start, SLICE)
-                found = [np.unique(np.concatenate(grams(t.values.to_numpy())), return_counts=True) for t in part.column(1)]
-                keys = np.repeat(part.column(0).to_numpy(), [len(g) for g, _ in found])
-                gram, n = (np.concatenate(c) for c in zip(*found, strict=True))
-                yield pa.record_batch([pa.array(keys), pa.array(gram.view(np.int64)), pa.array(n.astype(np.int32))], ["text_key", "gram", "n"])
+            gains, rest = [], []
+            for text in batch.column(1):
+                gram = np.concatenate(grams(text.values.to_numpy())).view(np.int64)
+                weight, rare = shared.value.find(gram)
+                gains.append(weight.sum())
+                rest.append(gram[rare])
+            n_words = pc.list_value_length(batch.column(1)).cast(pa.int64())
+            yield pa.record_batch(
+                [batch.column(0), n_words, pa.array(gains, "double"), pa.array(rest, pa.list_(pa.int64()))],
+                ["text_key", "n_words", "gain", "rest"],
+            )
 
     texts = docs.select(text_key().alias("text_key"), "text").where("text_key is not null")
     words = texts.select("text_key", word_hashes("text").alias("words"))
-    rows = words.mapInArrow(count, "text_key long, gram long, n int")
-    bucket = F.col("gram").bitwiseAND(BUCKETS - 1)
-    sizes = {r["bucket"]: r["count"] for r in rows.groupBy(bucket.alias("bucket")).count().collect()}
-    frequent = bucket.isin([b for b, n in sizes.items() if n * FREQUENT > sum(sizes.values())])
-    salted = rows.withColumn("salt", F.when(frequent, F.pmod("text_key", F.lit(SALTS))).otherwise(0))
-    places = F.when(frequent, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    weights = model.weights.withColumn("salt", F.explode(places))
-    sums = salted.join(weights.hint("merge"), ["gram", "salt"]).groupBy("text_key").agg(F.sum(F.col("n") * F.col("weight")).alias("gain"))
-    # Copies of a text add up under its key.
-    lengths = words.groupBy("text_key").agg(F.sum(F.size("words")).alias("n_words"))
-    mean = F.coalesce("gain", F.lit(0.0)) / F.col("n_words") + model.unseen
-    return lengths.join(sums, "text_key", "left").select("text_key", F.pow(F.lit(2.0), -mean).alias("perplexity"))
+    rows = stored(words.mapInArrow(score, "text_key long, n_words long, gain double, rest array<long>")).dropDuplicates(["text_key"])
+    rest = rows.select("text_key", F.explode("rest").alias("gram"))
+    found = rest.join(model.weights.where(rare_rows), "gram").groupBy("text_key").agg(F.sum("weight").alias("more"))
+    mean = (F.col("gain") + F.coalesce("more", F.lit(0.0))) / F.col("n_words") + model.unseen
+    return rows.join(found, "text_key", "left").select("text_key", F.pow(F.lit(2.0), -mean).alias("perplexity"))
