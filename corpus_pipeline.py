@@ -24,7 +24,7 @@ from tablero.llm.storage import stored
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that read like the trusted ones of their language."""
-    return keep_good_documents(docs, jobs.table(spark, sf_dir, "labels"))
+    return keep_good_documents(docs, jobs.table(spark, sf_dir, "labels"), one_in=jobs.TRAINED_ONE_IN)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
