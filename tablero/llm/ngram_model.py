@@ -26,8 +26,8 @@ END = "\n"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Texts whose n-grams are counted at a time.
 SLICE = 500
-#: At most so many of the model's n-grams, the most frequent ones, are looked up in the tasks that read texts.
-FREQUENT = 1 << 20
+#: At most so many of the model's n-grams, the most frequent ones, are looked up in the tasks that read texts: 64 MB.
+FREQUENT = 1 << 22
 #: Bits of the map of known n-grams.
 KNOWN_BITS = 1 << 28
 
@@ -206,8 +206,10 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
 
     texts = docs.select(text_key().alias("text_key"), "text").where("text_key is not null")
     words = texts.select("text_key", word_hashes("text").alias("words"))
-    rows = stored(words.mapInArrow(score, "text_key long, n_words long, gain double, rest array<long>")).dropDuplicates(["text_key"])
+    rows = stored(words.mapInArrow(score, "text_key long, n_words long, gain double, rest array<long>"))
     rest = rows.select("text_key", F.explode("rest").alias("gram"))
     found = rest.join(model.weights.where(rare_rows), "gram").groupBy("text_key").agg(F.sum("weight").alias("more"))
+    # Copies of a text add up under its key, in words and in gains alike.
+    sums = rows.groupBy("text_key").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain"))
     mean = (F.col("gain") + F.coalesce("more", F.lit(0.0))) / F.col("n_words") + model.unseen
-    return rows.join(found, "text_key", "left").select("text_key", F.pow(F.lit(2.0), -mean).alias("perplexity"))
+    return sums.join(found, "text_key", "left").select("text_key", F.pow(F.lit(2.0), -mean).alias("perplexity"))
