@@ -165,19 +165,21 @@ def lookup_of(weights: DataFrame) -> tuple[Lookup, Column]:
     Its size has a fixed bound.  A larger model only leaves more to the join.
     """
     level = F.floor(F.log2("n") * 4).cast("int")
-    least, n_rows = 1 << 30, 0
+    least, share, room = 1 << 30, 0.0, FREQUENT
     for row in weights.groupBy(level.alias("level")).count().sort(F.desc("level")).collect():
-        n_rows += row["count"]
-        if n_rows > FREQUENT:
+        least, share = row["level"], min(1.0, room / row["count"])
+        room -= row["count"]
+        if room <= 0:
             break
-        least = row["level"]
-    frequent = weights.where(level >= least).select("gram", "weight").toArrow().sort_by("gram")
+    # Of the last level that has room, a share by hash.
+    is_frequent = (level > least) | ((level == least) & (F.pmod(F.xxhash64("gram"), F.lit(1000)) < int(share * 1000)))
+    frequent = weights.where(is_frequent).select("gram", "weight").toArrow().sort_by("gram")
     bit = F.col("gram").bitwiseAND(KNOWN_BITS - 1) + 1
     parts = weights.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     known = np.zeros(KNOWN_BITS // 8, np.uint8)
     for part, bits in parts.toLocalIterator():
         known[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return Lookup(frequent["gram"].to_numpy(), frequent["weight"].to_numpy(), known), level < least
+    return Lookup(frequent["gram"].to_numpy(), frequent["weight"].to_numpy(), known), ~is_frequent
 
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
