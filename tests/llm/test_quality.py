@@ -124,6 +124,15 @@ def test_classifier_keeps_held_out_prose_and_rejects_noise(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, k in got.items() if k}
 
 
+def test_every_trusted_text_is_known_when_others_are_judged(spark):
+    """Each of these made-up texts has words that only one trusted text holds."""
+    trusted = [(i, f"thing{i} stands by gate{i} near wall{i}") for i in range(40)]
+    tested = [(100 + i, f"{text} today") for i, text in trusted] + [(200, "none of it was ever read before today")]
+    labels = spark.createDataFrame([(i, 1, 0) for i, _ in trusted], "doc_id long, quality int, toxic int")
+    got = {r["doc_id"]: r["perplexity"] for r in classify_quality(documents(spark, trusted + tested), labels).collect()}
+    assert all(got[100 + i] < 0.8 * min(got[i], got[200]) for i, _ in trusted)
+
+
 def test_classifier_on_odd_rows(spark):
     docs, labels = documents(spark, ODD), labelled_documents(spark)[1]
     got = classify_quality(docs, labels.limit(0)).collect()
