@@ -48,12 +48,13 @@ def merged_daily(t: Landing) -> DataFrame:
     )
 
 
-def daily_panel_of(t: Landing, fill: bool = False) -> DataFrame:
+def daily_panel_of(t: Landing, fill: bool = False, merged: DataFrame | None = None) -> DataFrame:
     """Wide daily panel: new values unless NULL, else stored; newest 1000 dates.
 
-    With ``fill=True`` each column also carries its last value forward.
+    With ``fill=True`` each column also carries its last value forward.  ``merged`` has the
+    observations where they are at hand.
     """
-    cells = merged_daily(t).where(F.col("measure").isin(*DAILY_COLUMNS))
+    cells = (merged_daily(t) if merged is None else merged).where(F.col("measure").isin(*DAILY_COLUMNS))
     wide = cells.groupBy("panel_id", "fecha").agg(
         *[F.max(F.when(F.col("measure") == c, F.col("value"))).alias(c) for c in DAILY_COLUMNS]
     )

@@ -130,8 +130,9 @@ class PanelStore:
         months = self._page_months(root, run, files)
         landing = Landing(self.spark, root, touched, {"page_months": months})
         merged = materialize(merged_monthly(self.spark, landing))
-        observations_of(merged, merged_daily(landing)).write.parquet(f"{self.folder}/observations/run={run}")
-        documents = export_documents(monthly_panel_of(self.spark, landing, merged), daily_panel_of(landing))
+        daily = materialize(merged_daily(landing))
+        observations_of(merged, daily).write.parquet(f"{self.folder}/observations/run={run}")
+        documents = export_documents(monthly_panel_of(self.spark, landing, merged), daily_panel_of(landing, merged=daily))
         documents.repartition("panel_id").write.partitionBy("panel_id").text(f"{self.folder}/documents/run={run}")
         self.commit(run, files)
         return touched.count()

@@ -78,6 +78,7 @@ def test_a_refresh_parses_new_pages_only(spark, landing, scratch, monkeypatch):
     summarize = stores.summarize_pages
     monkeypatch.setattr(stores, "summarize_pages", lambda pages: parsed.extend(pages.inputFiles()) or summarize(pages))
     monkeypatch.setattr("tablero.plans.series.monthly_page_values", None)
+    monkeypatch.setattr("tablero.plans.daily.merged_daily", None)  # the documents take the stored observations
     assert store.refresh(root) == 1
     monkeypatch.undo()
     assert [f for f in parsed if "series_pages" in f] == [new]
