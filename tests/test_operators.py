@@ -138,6 +138,13 @@ def test_complete_grid_is_per_key(spark):
     }
 
 
+def test_complete_grid_computes_its_input_once(spark):
+    df = spark.createDataFrame([("x", "jan", "a", 1.0), (None, "jan", "a", 2.0)], "k string, p string, m string, value double")
+    grid = complete_grid(df, ["k"], "p", "m", ["value"])
+    assert grid._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert [tuple(r) for r in grid.collect()] == [("x", "jan", "a", 1.0)]
+
+
 def test_deflate_by_rate_golden(spark):
     from tablero.operators.deflate import deflate_by_rate
 
