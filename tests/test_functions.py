@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tablero.functions import (
+    month_key,
     normalize_label,
     parse_dmy_date,
     parse_iso_date,
@@ -46,6 +47,13 @@ def test_dates(spark):
     assert one(spark, parse_month_or_date, "2019-01") == dt.date(2019, 1, 1)
 
 
+def test_dates_are_read_and_cut_without_patterns(spark):
+    df = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), ("0000-12-31",), ("2024-2-1",)], "v string")
+    months = df.select(month_key(parse_iso_date("v")).alias("m"))
+    assert [r["m"] for r in months.collect()] == ["2024-02", None, "0000-12", None]
+    assert "yyyy" not in months._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_labels_keep_accents(spark):
     assert one(spark, normalize_label, "  ITCRB Japón\t") == "itcrb japón"
 
