@@ -6,6 +6,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tablero.plans.feeds import daily_feed_values, source_choice
+from tablero.plans.workbooks import BAND_COLUMNS, mapped_sheet
 from tablero.sources.pages import assemble_pages, page_status
 from tablero.sources.snapshots import parsed_snapshots, snapshot_cells, state_rows
 from tablero.sources.workbooks import cells_of, decode_workbooks, status_of
@@ -159,6 +160,21 @@ def test_workbook_round_trip_and_unreadable(spark):
     assert readable == {1: True, 2: False, 3: False}
 
 
+def test_sheets_are_mapped_by_row_with_one_window(spark):
+    # Made-up band files; the second lacks the upper band.
+    whole = make_xlsx({7: ["Fecha", "Inferior", "Superior", "Superior 2"], 8: [45292, 1.5, "2.5", 9], 9: [None, 3]})
+    files = spark.createDataFrame(
+        [(1, "p", bytearray(whole)), (2, "q", bytearray(make_xlsx({7: ["Fecha", "Inferior"], 8: [45292, 1.5]}))), (3, "r", bytearray(b"damaged"))],
+        "file_id bigint, panel_id string, content binary",
+    )
+    rules = [(i, "fx_bands", "contains", p, t) for i, (p, t) in enumerate([("fecha", "fecha"), ("inf", BAND_COLUMNS[0]), ("sup", BAND_COLUMNS[1])])]
+    rules = spark.createDataFrame(rules, "rule_no int, feed string, match string, pattern string, target string")
+    sheet = mapped_sheet(files, rules, "fx_bands", BAND_COLUMNS)
+    got = {(r["file_id"], r["row"]): (r["fecha"], r["banda_inferior"], r["banda_superior"]) for r in sheet.collect()}
+    assert got == {(1, 8): (dt.date(2024, 1, 1), 1.5, 2.5), (1, 9): (None, 3.0, None)}
+    assert sheet._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
 SNAP_SCHEMA = "snapshot_id bigint, panel_id string, written_at timestamp, body string"
 
 
