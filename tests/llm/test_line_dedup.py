@@ -1,6 +1,6 @@
 import re
 
-from tablero.llm import jobs
+from tablero.llm import jobs, line_dedup
 from tablero.llm.line_dedup import remove_repeated_lines
 from tests.llm.rows import ODD, documents, prose
 
@@ -55,3 +55,21 @@ def test_odd_rows_and_clashing_columns(spark):
     texts = sorted((str(r["doc_id"]), r["text"] or "") for r in got.collect())
     assert texts == sorted((str(i), t or "") for i, t in ODD)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_near_copies_are_paired_with_their_earliest_line_only(spark, monkeypatch):
+    """Sixty made-up copies of a line, each with a word of its own, and some that only start like it."""
+    words = prose(3, 40).replace("\n", " ").split(" ")
+    copies = [" ".join([*words[:at], f"new{at}", *words[at + 1 :]]) for at in range(8, 38)] * 2
+    rows = [(i, copy.replace("new", f"new{i}x")) for i, copy in enumerate(copies)]
+    rows += [(100 + i, " ".join([*words[:8], *prose(50 + i // 2, 30).split()])) for i in range(6)]
+    compared, later_lines = [], line_dedup.later_lines
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return later_lines(pairs, sets)
+
+    monkeypatch.setattr(line_dedup, "later_lines", counted)
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == plain_removal(rows)
+    assert sum(compared) < 4 * len(rows)
